@@ -14,7 +14,10 @@ from .cleaning import NULL_TOKENS, null_token_to_null
 MICROS_PER_SECOND = 1_000_000
 MICROS_PER_DAY = 86_400 * MICROS_PER_SECOND
 
-_EPOCH = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+
+
+def _epoch() -> Column:
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
 def _col(c: str | Column) -> Column:
@@ -53,7 +56,7 @@ def elapsed_micros(start: str | Column, end: str | Column) -> Column:
 
 def epoch_micros(c: str | Column) -> Column:
     """Microseconds since 1970-01-01 00:00:00, reading the wall-clock time as UTC."""
-    return F.timestamp_diff("MICROSECOND", _EPOCH, _col(c))
+    return F.timestamp_diff("MICROSECOND", _epoch(), _col(c))
 
 
 def truncate_to_second(c: str | Column) -> Column:
