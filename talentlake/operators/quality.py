@@ -106,6 +106,37 @@ def classify_applyfor(applyfor: DataFrame, candidates: DataFrame, job_descriptio
     return rows.select(*APPLYFOR_COLUMNS, reason.alias("reason"))
 
 
+def quarantine_applyfor(spark, applyfor: DataFrame, candidates: DataFrame,
+                        job_description: DataFrame, lake,
+                        stage_names: tuple[str, ...] = STAGE_NAMES) -> DataFrame:
+    """Split ``applyfor`` into ``<quality>.applyfor_clean`` (rows unchanged)
+    and ``<quality>.applyfor_quarantine`` (rows plus the first broken rule).
+
+    The classification (two key lookups) runs once and is written to a
+    staging folder on shared storage; both tables are then plain scans of
+    it, and clean plus quarantined rows are exactly the input rows. Returns
+    the quarantined rows as written.
+    """
+    from ..sinks.writers import ensure_database, replace_table
+    db = lake.quality_db
+    ensure_database(spark, db)
+    staged = lake.table_dir(db, "_applyfor_classified")
+    classify_applyfor(applyfor, candidates, job_description, stage_names) \
+        .write.mode("overwrite").parquet(staged)
+    classified = spark.read.parquet(staged)
+    replace_table(classified.where(F.col("reason").isNull()).select(*APPLYFOR_COLUMNS),
+                  db, "applyfor_clean", lake.table_dir(db, "applyfor_clean"))
+    replace_table(classified.where(F.col("reason").isNotNull()),
+                  db, "applyfor_quarantine", lake.table_dir(db, "applyfor_quarantine"))
+    return spark.table(f"`{db}`.`applyfor_quarantine`")
+
+
+def quarantine_counts(spark, lake) -> DataFrame:
+    """Quarantined rows per reason."""
+    return (spark.table(f"`{lake.quality_db}`.`applyfor_quarantine`")
+            .groupBy("reason").agg(F.count(F.lit(1)).alias("rows")))
+
+
 def null_token_report(tables: dict[str, DataFrame]) -> DataFrame:
     """Per text column: rows, real NULLs, exact null tokens and look-alikes."""
     frames = []
@@ -219,6 +250,14 @@ def applyfor_quality_report_job(spark, source_dir):
                                    read_table(spark, source_dir, "job_description"))
 
 
+def quarantine_applyfor_job(spark, source_dir):
+    from ..sinks.lake import Lake
+    return quarantine_applyfor(spark, read_table(spark, source_dir, "applyfor"),
+                               read_table(spark, source_dir, "candidates"),
+                               read_table(spark, source_dir, "job_description"),
+                               Lake.for_run(spark, "quarantine"))
+
+
 def null_token_report_job(spark, source_dir):
     return null_token_report(read_tables(spark, source_dir, SOURCE_TABLES))
 
