@@ -21,7 +21,7 @@ def ensure_database(spark: SparkSession, database: str) -> None:
 
 
 def table_exists(spark: SparkSession, database: str, table: str) -> bool:
-    return spark.catalog.tableExists(table, database)
+    return spark.catalog.tableExists(f"{database}.{table}")
 
 
 def observed(df: DataFrame, name: str = "rows") -> tuple[DataFrame, Observation]:

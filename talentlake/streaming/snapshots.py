@@ -51,7 +51,7 @@ def appended_batches(spark: SparkSession, lake: Lake) -> DataFrame:
     """Rows per (day, target table) in the append targets."""
     frames = []
     for name in APPEND_TARGETS:
-        if spark.catalog.tableExists(name, lake.dwh_db):
+        if spark.catalog.tableExists(f"{lake.dwh_db}.{name}"):
             frames.append(spark.table(f"`{lake.dwh_db}`.`{name}`")
                           .groupBy(F.col("batch_id").cast("int").alias("snapshot_day"))
                           .agg(F.count(F.lit(1)).alias("row_count"))
