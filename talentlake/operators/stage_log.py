@@ -35,11 +35,11 @@ def application_window(null_times_first: bool = False):
     return Window.partitionBy(*APPLICATION_KEYS).orderBy(*stage_order(null_times_first))
 
 
-def with_next_stage(applyfor: DataFrame, null_times_first: bool = False) -> DataFrame:
-    """Project the log's input columns and add the following stage by ``lead``.
+def with_next_stage_single_window(applyfor: DataFrame, null_times_first: bool = False) -> DataFrame:
+    """The following stage by one ``lead`` window over each whole application.
 
-    Both ``lead`` calls share one window: one exchange on the application
-    key, one sort, one window node.
+    One exchange, one sort and one window node, but each application is
+    handled by a single task; kept as the reference for the split version.
     """
     w = application_window(null_times_first)
     return applyfor.select(
@@ -50,6 +50,113 @@ def with_next_stage(applyfor: DataFrame, null_times_first: bool = False) -> Data
     )
 
 
+# Entry-day bucket given to rows without a time, so they sort last (or first).
+_LAST_DAY = 2**31 - 1
+_FIRST_DAY = -(2**31)
+
+
+def _day_bucket(null_times_first: bool) -> Column:
+    t = F.col("stage_in_time")
+    return F.coalesce(F.unix_date(t.cast("date")),
+                      F.lit(_FIRST_DAY if null_times_first else _LAST_DAY)).alias("_day")
+
+
+def _null_safe_keys() -> list[Column]:
+    """The application key as non-NULL columns (value or 0, plus a NULL flag),
+    so that NULL candidates group together under plain equality and the
+    window and the join below hash-partition on identical expressions."""
+    out = []
+    for k in APPLICATION_KEYS:
+        out += [F.coalesce(F.col(k), F.lit(0)).alias(f"_{k}"), F.col(k).isNull().alias(f"_{k}_null")]
+    return out
+
+
+_KEY_COLUMNS = [f"_{k}{suffix}" for k in APPLICATION_KEYS for suffix in ("", "_null")]
+
+
+def _next_stage_split_by_day(applyfor: DataFrame, null_times_first: bool = False) -> DataFrame:
+    """The following stage for applications too large for one task.
+
+    The window runs per (application, entry day) rather than per application,
+    so an application with very many rows (all rows of an opening without a
+    candidate id, say) is spread over as many tasks as it has active days.
+    Days are contiguous ranges of the row order, so only the last row of each
+    day needs another value: the first row of the application's next active
+    day. The same window marks each day's first row; a ``lead`` over those
+    rows per application (a few rows per application) gives every day its
+    successor, and a left join on (application, day) — one row per key on
+    the narrow side — hands it to the day's last row. The join reuses the
+    window's partitioning, so only the narrow side is shuffled for it.
+    """
+    day = _day_bucket(null_times_first)
+    base = applyfor.select(*_null_safe_keys(), *APPLICATION_KEYS, "stage_in_name", "stage_in_time",
+                           "note", day)
+    w = Window.partitionBy(*_KEY_COLUMNS, "_day").orderBy(*stage_order(null_times_first))
+    windowed = base.select(
+        "*",
+        F.lead("stage_in_name").over(w).alias("_next_name"),
+        F.lead("stage_in_time").over(w).alias("_next_time"),
+        F.lead(F.lit(True)).over(w).isNull().alias("_last_of_day"),
+        F.lag(F.lit(True)).over(w).isNull().alias("_first_of_day"))
+    w_days = Window.partitionBy(*_KEY_COLUMNS).orderBy("_day")
+    following = windowed.where(F.col("_first_of_day")).select(
+        *_KEY_COLUMNS, "_day",
+        F.lead("stage_in_name").over(w_days).alias("_day_next_name"),
+        F.lead("stage_in_time").over(w_days).alias("_day_next_time"))
+    joined = windowed.join(following, [*_KEY_COLUMNS, "_day"], "left")
+    last = F.col("_last_of_day")
+    return joined.select(
+        *APPLICATION_KEYS, "stage_in_name", "stage_in_time",
+        F.when(last, F.col("_day_next_name")).otherwise(F.col("_next_name")).alias("stage_out_name"),
+        F.when(last, F.col("_day_next_time")).otherwise(F.col("_next_time")).alias("stage_out_time"),
+        "note",
+    )
+
+
+# Rows above which one application is treated as hot and split by entry day.
+HOT_APPLICATION_ROWS = 1_000_000
+# Share of rows sampled to find hot applications.
+HOT_SAMPLE_FRACTION = 0.01
+
+
+def hot_applications(applyfor: DataFrame, hot_rows: int = HOT_APPLICATION_ROWS,
+                     fraction: float = HOT_SAMPLE_FRACTION) -> DataFrame:
+    """Keys of applications that hold about ``hot_rows`` rows or more.
+
+    Counted on a row sample, with half the expected count as the cut-off: a
+    truly hot application is found with near certainty, and a wrong call
+    only changes which exact path its rows take. The answer holds at most
+    2 x rows / ``hot_rows`` keys, whatever the data, so it can be broadcast.
+    """
+    if fraction >= 1.0:
+        sampled, cut = applyfor, hot_rows
+    else:
+        sampled, cut = applyfor.sample(fraction=fraction, seed=17), max(1.0, hot_rows * fraction / 2)
+    return (sampled.select(*_null_safe_keys()).groupBy(*_KEY_COLUMNS)
+            .agg(F.count(F.lit(1)).alias("_rows"))
+            .where(F.col("_rows") >= F.lit(cut)).select(*_KEY_COLUMNS))
+
+
+def with_next_stage(applyfor: DataFrame, null_times_first: bool = False,
+                    hot_rows: int = HOT_APPLICATION_ROWS,
+                    sample_fraction: float = HOT_SAMPLE_FRACTION) -> DataFrame:
+    """Project the log's input columns and add the following stage.
+
+    Ordinary applications take one ``lead`` window per application (one
+    exchange, one sort). Applications with ``hot_rows`` rows or more, which
+    would otherwise load a single task, are found by a count per application
+    and go through :func:`_next_stage_split_by_day`. The hot key set holds at
+    most rows / ``hot_rows`` keys, so it is broadcast; when it is empty,
+    adaptive execution drops the hot branch without scanning it.
+    """
+    hot = F.broadcast(hot_applications(applyfor, hot_rows, sample_fraction))
+    keyed = applyfor.select(*_null_safe_keys(), *applyfor.columns)
+    ordinary = keyed.join(hot, _KEY_COLUMNS, "left_anti").drop(*_KEY_COLUMNS)
+    large = keyed.join(hot, _KEY_COLUMNS, "left_semi").drop(*_KEY_COLUMNS)
+    return (with_next_stage_single_window(ordinary, null_times_first)
+            .unionByName(_next_stage_split_by_day(large, null_times_first)))
+
+
 def add_durations(log: DataFrame, whole_days: bool = False,
                   sla_seconds: int = SLA_SECONDS) -> DataFrame:
     """Add days spent and the SLA flag to rows that carry ``stage_out_*``.

@@ -47,10 +47,13 @@ def plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def test_stage_log_plan_is_one_exchange_without_python(applyfor):
-    text = plan(fact_candidate_log(applyfor))
-    assert "Python" not in text and "ArrowEval" not in text
-    assert text.count("Exchange hashpartitioning") <= 1
+def test_stage_log_plans(applyfor):
+    from talentlake.operators.stage_log import add_durations, with_next_stage_single_window
+    single = plan(add_durations(with_next_stage_single_window(applyfor)))
+    assert single.count("Exchange hashpartitioning") == 1 and "Python" not in single
+    hybrid = plan(fact_candidate_log(applyfor))
+    assert "Python" not in hybrid and "ArrowEval" not in hybrid
+    assert "BroadcastExchange" in hybrid and "Cartesian" not in hybrid
 
 
 def test_funnel_plan_has_no_expand(applyfor):

@@ -93,3 +93,31 @@ def test_last_stage_per_application(applyfor):
     assert got[(1, 100)] == "r4"
     assert got[(2, 100)] == "r7"     # NULL time is last
     assert got[(None, 200)] == "r9"
+
+
+def test_hot_application_split_by_day_is_exact(spark):
+    from pyspark.sql import functions as F
+    from talentlake.operators.stage_log import (add_durations, hot_applications, with_next_stage,
+                                                with_next_stage_single_window)
+    from tests.oracle import row_multiset
+    # one application (no candidate id) with many rows over many days, ties and NULL times,
+    # next to small ones
+    hot = (spark.range(3000)
+           .select(F.lit(None).cast("long").alias("candidate_id"), F.lit(5).cast("long").alias("opening_id"),
+                   F.element_at(F.array(F.lit("Applied"), F.lit("Test"), F.lit(None)),
+                                (F.col("id") % 3 + 1).cast("int")).alias("stage_in_name"),
+                   F.when(F.col("id") % 97 == 0, F.lit(None))
+                   .otherwise(F.timestamp_add("HOUR", (F.col("id") % 700).cast("int"),
+                                              F.lit("2024-01-01 00:00:00").cast("timestamp_ntz")))
+                   .alias("stage_in_time"),
+                   F.lit(None).cast("string").alias("next_stage_name"),
+                   F.lit(None).cast("timestamp_ntz").alias("next_stage_time"),
+                   (F.col("id") % 5).cast("string").alias("note")))
+    small = spark.createDataFrame(ROWS, SCHEMA)
+    df = hot.unionByName(small)
+    assert hot_applications(df, hot_rows=1000, fraction=1.0).count() == 1
+    for first in (False, True):
+        expected = row_multiset(add_durations(with_next_stage_single_window(df, first)).toPandas())
+        for fraction in (1.0, 0.5):
+            got = add_durations(with_next_stage(df, first, hot_rows=1000, sample_fraction=fraction))
+            assert row_multiset(got.toPandas()) == expected
