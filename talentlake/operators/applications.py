@@ -152,12 +152,8 @@ def stage_occupancy_daily(applyfor: DataFrame) -> DataFrame:
     """
     log = fact_candidate_log(applyfor).where(
         F.col("stage_in_time").isNotNull() & F.col("stage_in_name").isNotNull())
-    bounds = applyfor.where(F.col("stage_in_time").isNotNull()).agg(
-        F.max(F.col("stage_in_time").cast("date")).alias("last_day")).first()
-    if bounds is None or bounds.last_day is None:
-        return log.select(F.col("stage_in_time").cast("date").alias("day"), "stage_in_name",
-                          F.lit(0).cast("long").alias("occupied")).limit(0)
-    last_day = F.lit(bounds.last_day)
+    # the last day of the data, planned as a scalar subquery (one value)
+    last_day = applyfor.select(F.max(F.col("stage_in_time").cast("date"))).scalar()
     start = F.col("stage_in_time").cast("date")
     end = F.when(F.col("stage_out_time").isNull(), last_day).otherwise(
         F.least(F.date_sub(F.col("stage_out_time").cast("date"), 1), last_day))

@@ -10,12 +10,12 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from ..functions.cleaning import NULL_TOKENS, is_near_null_token, null_token_to_null
-from ..operators.stage_log import APPLICATION_KEYS, stage_order
+from ..operators.stage_log import with_next_stage
 from ..operators.schema import SOURCE_COLUMNS
 from ..sources.tables import SOURCE_TABLES, read_table, read_tables
 
@@ -165,15 +165,11 @@ def next_stage_consistency(applyfor: DataFrame) -> DataFrame:
 
     Rows that tie on (time, name, note) are further ordered by their stored
     next stage name and time, so the comparison is deterministic when tied
-    rows store different next stages.
+    rows store different next stages. The derivation is the stage log's
+    skew-safe ``lead``.
     """
-    w = Window.partitionBy(*APPLICATION_KEYS).orderBy(
-        *stage_order(), F.col("next_stage_name").asc_nulls_last(),
-        F.col("next_stage_time").asc_nulls_last())
-    log = applyfor.select(
-        "next_stage_name", "next_stage_time",
-        F.lead("stage_in_name").over(w).alias("stage_out_name"),
-        F.lead("stage_in_time").over(w).alias("stage_out_time"))
+    stored = ("next_stage_name", "next_stage_time")
+    log = with_next_stage(applyfor, tie_breakers=stored, carry=stored)
     name_eq = F.col("next_stage_name").eqNullSafe(F.col("stage_out_name"))
     time_eq = F.col("next_stage_time").eqNullSafe(F.col("stage_out_time"))
     return log.agg(

@@ -35,18 +35,22 @@ def application_window(null_times_first: bool = False):
     return Window.partitionBy(*APPLICATION_KEYS).orderBy(*stage_order(null_times_first))
 
 
-def with_next_stage_single_window(applyfor: DataFrame, null_times_first: bool = False) -> DataFrame:
+def with_next_stage_single_window(applyfor: DataFrame, null_times_first: bool = False,
+                                  tie_breakers: tuple[str, ...] = (),
+                                  carry: tuple[str, ...] = ()) -> DataFrame:
     """The following stage by one ``lead`` window over each whole application.
 
     One exchange, one sort and one window node, but each application is
-    handled by a single task; kept as the reference for the split version.
+    handled by a single task. ``tie_breakers`` extend the row order (NULL
+    last); ``carry`` columns are passed through.
     """
-    w = application_window(null_times_first)
+    order = stage_order(null_times_first) + [F.col(c).asc_nulls_last() for c in tie_breakers]
+    w = Window.partitionBy(*APPLICATION_KEYS).orderBy(*order)
     return applyfor.select(
         "candidate_id", "opening_id", "stage_in_name", "stage_in_time",
         F.lead("stage_in_name").over(w).alias("stage_out_name"),
         F.lead("stage_in_time").over(w).alias("stage_out_time"),
-        "note",
+        "note", *carry,
     )
 
 
@@ -74,7 +78,9 @@ def _null_safe_keys() -> list[Column]:
 _KEY_COLUMNS = [f"_{k}{suffix}" for k in APPLICATION_KEYS for suffix in ("", "_null")]
 
 
-def _next_stage_split_by_day(applyfor: DataFrame, null_times_first: bool = False) -> DataFrame:
+def _next_stage_split_by_day(applyfor: DataFrame, null_times_first: bool = False,
+                             tie_breakers: tuple[str, ...] = (),
+                             carry: tuple[str, ...] = ()) -> DataFrame:
     """The following stage for applications too large for one task.
 
     The window runs per (application, entry day) rather than per application,
@@ -89,9 +95,11 @@ def _next_stage_split_by_day(applyfor: DataFrame, null_times_first: bool = False
     window's partitioning, so only the narrow side is shuffled for it.
     """
     day = _day_bucket(null_times_first)
+    extra = [c for c in dict.fromkeys((*tie_breakers, *carry))]
     base = applyfor.select(*_null_safe_keys(), *APPLICATION_KEYS, "stage_in_name", "stage_in_time",
-                           "note", day)
-    w = Window.partitionBy(*_KEY_COLUMNS, "_day").orderBy(*stage_order(null_times_first))
+                           "note", *extra, day)
+    order = stage_order(null_times_first) + [F.col(c).asc_nulls_last() for c in tie_breakers]
+    w = Window.partitionBy(*_KEY_COLUMNS, "_day").orderBy(*order)
     windowed = base.select(
         "*",
         F.lead("stage_in_name").over(w).alias("_next_name"),
@@ -109,7 +117,7 @@ def _next_stage_split_by_day(applyfor: DataFrame, null_times_first: bool = False
         *APPLICATION_KEYS, "stage_in_name", "stage_in_time",
         F.when(last, F.col("_day_next_name")).otherwise(F.col("_next_name")).alias("stage_out_name"),
         F.when(last, F.col("_day_next_time")).otherwise(F.col("_next_time")).alias("stage_out_time"),
-        "note",
+        "note", *carry,
     )
 
 
@@ -139,7 +147,9 @@ def hot_applications(applyfor: DataFrame, hot_rows: int = HOT_APPLICATION_ROWS,
 
 def with_next_stage(applyfor: DataFrame, null_times_first: bool = False,
                     hot_rows: int = HOT_APPLICATION_ROWS,
-                    sample_fraction: float = HOT_SAMPLE_FRACTION) -> DataFrame:
+                    sample_fraction: float = HOT_SAMPLE_FRACTION,
+                    tie_breakers: tuple[str, ...] = (),
+                    carry: tuple[str, ...] = ()) -> DataFrame:
     """Project the log's input columns and add the following stage.
 
     Ordinary applications take one ``lead`` window per application (one
@@ -153,8 +163,8 @@ def with_next_stage(applyfor: DataFrame, null_times_first: bool = False,
     keyed = applyfor.select(*_null_safe_keys(), *applyfor.columns)
     ordinary = keyed.join(hot, _KEY_COLUMNS, "left_anti").drop(*_KEY_COLUMNS)
     large = keyed.join(hot, _KEY_COLUMNS, "left_semi").drop(*_KEY_COLUMNS)
-    return (with_next_stage_single_window(ordinary, null_times_first)
-            .unionByName(_next_stage_split_by_day(large, null_times_first)))
+    return (with_next_stage_single_window(ordinary, null_times_first, tie_breakers, carry)
+            .unionByName(_next_stage_split_by_day(large, null_times_first, tie_breakers, carry)))
 
 
 def add_durations(log: DataFrame, whole_days: bool = False,

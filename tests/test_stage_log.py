@@ -121,3 +121,13 @@ def test_hot_application_split_by_day_is_exact(spark):
         for fraction in (1.0, 0.5):
             got = add_durations(with_next_stage(df, first, hot_rows=1000, sample_fraction=fraction))
             assert row_multiset(got.toPandas()) == expected
+
+
+def test_tie_breakers_and_carried_columns_on_both_paths(spark, odd_dir):
+    from talentlake.operators.stage_log import with_next_stage, with_next_stage_single_window
+    from tests.oracle import row_multiset
+    df = spark.read.parquet(f"{odd_dir}/applyfor.parquet")
+    stored = ("next_stage_name", "next_stage_time")
+    expected = row_multiset(with_next_stage_single_window(df, False, stored, stored).toPandas())
+    split = with_next_stage(df, hot_rows=1, sample_fraction=1.0, tie_breakers=stored, carry=stored)
+    assert row_multiset(split.toPandas()) == expected
