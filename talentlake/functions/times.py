@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampType
 
 from .cleaning import NULL_TOKENS, null_token_to_null
 
@@ -15,11 +16,6 @@ MICROS_PER_SECOND = 1_000_000
 MICROS_PER_DAY = 86_400 * MICROS_PER_SECOND
 
 
-
-def _epoch() -> Column:
-    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-
-
 def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -49,21 +45,40 @@ def date_to_timestamp(c: str | Column) -> Column:
     return _col(c).cast("timestamp_ntz")
 
 
+def epoch_micros(c: str | Column, data_type=None) -> Column:
+    """Microseconds since 1970-01-01 00:00:00, reading a wall-clock time as UTC.
+
+    Built from the value's own fields (epoch day, hour, minute, seconds with
+    fraction), which for ``TIMESTAMP_NTZ`` never pass through the session
+    time zone: Spark's ``timestamp_diff`` and ``timestamp_add`` do, and a
+    daylight-saving gap in that zone would shift the result by an hour. A
+    ``TIMESTAMP`` (instant) column uses ``unix_micros``.
+    """
+    c = _col(c)
+    if isinstance(data_type, TimestampType):
+        return F.unix_micros(c)
+    days = F.unix_date(c.cast("date")).cast("long")
+    minutes = (F.hour(c) * 60 + F.minute(c)).cast("long")
+    seconds = (F.date_part(F.lit("SECOND"), c) * F.lit(MICROS_PER_SECOND)).cast("long")
+    return days * F.lit(MICROS_PER_DAY) + minutes * F.lit(60 * MICROS_PER_SECOND) + seconds
+
+
 def elapsed_micros(start: str | Column, end: str | Column) -> Column:
     """Exact microseconds from ``start`` to ``end``; NULL if either is NULL."""
-    return F.timestamp_diff("MICROSECOND", _col(start), _col(end))
+    return epoch_micros(end) - epoch_micros(start)
 
 
-def epoch_micros(c: str | Column) -> Column:
-    """Microseconds since 1970-01-01 00:00:00, reading the wall-clock time as UTC."""
-    return F.timestamp_diff("MICROSECOND", _epoch(), _col(c))
+def truncate_to_second(c: str | Column) -> Column:
+    """Drop the fraction of a second, keeping ``TIMESTAMP_NTZ`` (field-wise,
+    so the session time zone plays no part)."""
+    c = _col(c)
+    return F.make_timestamp_ntz(F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.minute(c),
+                                F.second(c))
 
 
-def truncate_to_second(c: str | Column) -> Column:
-    """Drop the fraction of a second (toward the past), keeping ``TIMESTAMP_NTZ``."""
+def truncate_to_hour(c: str | Column) -> Column:
     c = _col(c)
-    frac = F.pmod(epoch_micros(c), F.lit(MICROS_PER_SECOND))
-    return F.timestamp_add("MICROSECOND", -frac, c)
+    return F.make_timestamp_ntz(F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.lit(0), F.lit(0))
 
 
 def format_iso(c: str | Column) -> Column:

@@ -10,7 +10,7 @@ result.
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -134,7 +134,7 @@ def stale_openings(job_description: DataFrame, applyfor: DataFrame,
     open_ids = job_description.where(F.col("status").isin(10, 7)).select("opening_id").distinct()
     last = (applyfor.where(F.col("stage_in_time") <= as_of_ts)
             .groupBy("opening_id").agg(F.max("stage_in_time").alias("last_activity")))
-    cutoff = F.timestamp_add("SECOND", F.lit(-quiet_days * 86_400), as_of_ts)
+    cutoff = _ts(as_of - timedelta(days=quiet_days))
     return (open_ids.join(last, "opening_id", "left")
             .where(F.col("last_activity").isNull() | (F.col("last_activity") < cutoff))
             .select("opening_id", "last_activity"))

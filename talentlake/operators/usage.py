@@ -6,18 +6,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.times import epoch_micros, parse_timestamp
+from ..functions.times import parse_timestamp, truncate_to_hour
 from ..operators.sla import top_ranked
 from ..sources.tables import read_table
 
-MICROS_PER_HOUR = 3_600_000_000
-
-
-def truncate_to_hour(c):
-    c = F.col(c) if isinstance(c, str) else c
-    return F.timestamp_add("MICROSECOND", -F.pmod(epoch_micros(c), F.lit(MICROS_PER_HOUR)), c)
-
-
 def query_usage_hourly(query_log: DataFrame) -> DataFrame:
     """Queries and distinct query texts per (username, hour).
 

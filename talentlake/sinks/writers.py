@@ -48,8 +48,9 @@ def staging_encoding(df: DataFrame) -> DataFrame:
 def export_encoding(df: DataFrame) -> DataFrame:
     """Null tokens removed from text, times as epoch microseconds (UTC)."""
     clean = normalize_nulls(df)
+    types = {f.name: f.dataType for f in df.schema.fields}
     ts = set(_timestamp_fields(df.schema))
-    return clean.select(*[epoch_micros(c).alias(c) if c in ts else F.col(c)
+    return clean.select(*[epoch_micros(c, types[c]).alias(c) if c in ts else F.col(c)
                           for c in clean.columns])
 
 
@@ -114,15 +115,22 @@ def append_by_position(spark: SparkSession, df: DataFrame, database: str, table:
 
 def overwrite_partition(spark: SparkSession, df: DataFrame, database: str, table: str, path: str,
                         partition_column: str) -> int:
-    """Replace only the partitions present in ``df`` (dynamic partition
-    overwrite); other partitions are untouched. Creates the table partitioned
-    by ``partition_column`` when missing."""
+    """Replace only the partitions present in ``df``; other partitions are
+    untouched. Creates the table partitioned by ``partition_column`` when
+    missing.
+
+    The rows are written to the table's folder with the dynamic overwrite
+    mode set on this write alone (whatever the session's setting), then the
+    catalog picks up the partition folders.
+    """
     if not table_exists(spark, database, table):
         return replace_table(df, database, table, path, [partition_column])
     aligned = align_by_name(df, spark.table(f"`{database}`.`{table}`").schema)
     counted, obs = observed(aligned)
-    (counted.write.option("partitionOverwriteMode", "dynamic")
-     .insertInto(f"`{database}`.`{table}`", overwrite=True))
+    (counted.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(partition_column).format("parquet").save(path))
+    spark.sql(f"ALTER TABLE `{database}`.`{table}` RECOVER PARTITIONS")
+    spark.catalog.refreshTable(f"`{database}`.`{table}`")
     return observed_rows(obs)
 
 

@@ -21,8 +21,7 @@ from pyspark.sql import functions as F
 
 from ..operators.funnel import candidate_flags, count_candidates
 from ..operators.stage_log import APPLICATION_KEYS, fact_candidate_log
-from ..operators.usage import truncate_to_hour
-from ..functions.times import parse_timestamp
+from ..functions.times import parse_timestamp, truncate_to_hour
 from .incremental import BATCH, BucketedView, run_stream
 
 

@@ -92,3 +92,22 @@ def test_name_key():
     assert name_key_value("  Hà   Van  ") == name_key_value("HÀ VAN")
     assert name_key_value("Hà") != name_key_value("Ha")
     assert name_key_value(None) is None
+
+
+def test_elapsed_time_ignores_session_time_zone(spark):
+    from talentlake.functions.times import elapsed_micros
+    # a wall-clock time inside the 2024 spring-forward gap of Los Angeles
+    df = spark.createDataFrame([(datetime(2024, 3, 10, 2, 22, 54), datetime(2024, 3, 14, 23, 13, 51, 5))],
+                               "a timestamp_ntz, b timestamp_ntz")
+    expected = ((datetime(2024, 3, 14, 23, 13, 51, 5) - datetime(2024, 3, 10, 2, 22, 54))
+                // __import__("datetime").timedelta(microseconds=1))
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for zone in ("UTC", "America/Los_Angeles", "Asia/Ho_Chi_Minh"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            row = df.select(elapsed_micros("a", "b"), truncate_to_second("b"), epoch_micros("a")).first()
+            assert row[0] == expected
+            assert row[1] == datetime(2024, 3, 14, 23, 13, 51)
+            assert row[2] == 1710037374000000
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
