@@ -323,3 +323,103 @@ FROM days JOIN log
 WHERE log.stage_in_time IS NOT NULL AND log.stage_in_name IS NOT NULL
 GROUP BY days.day, log.stage_in_name
 """
+
+
+# ---- added reports ----------------------------------------------------------------------------
+
+def _hire_stats_per_opening(applyfor: DataFrame) -> DataFrame:
+    d = F.col("days_to_hire")
+    return time_to_hire(applyfor).groupBy("opening_id").agg(
+        F.count(F.lit(1)).alias("hires"), F.sum(d).alias("sum_days"),
+        F.min(d).alias("min_days"), F.max(d).alias("max_days"))
+
+
+def recruiter_time_to_hire(applyfor: DataFrame, person_in_charge: DataFrame) -> DataFrame:
+    """Per recruiter: hired applications on their openings and the mean,
+    least and greatest days from first stage entry to first 'Hired' entry.
+
+    Hire times are summarised per opening before meeting the recruiter
+    links, so the join sees one row per opening; the mean is rebuilt from
+    sums and counts. A hire counts once for each recruiter of its opening.
+    """
+    from .links import recruiter_links
+    per_opening = _hire_stats_per_opening(applyfor)
+    return (recruiter_links(person_in_charge).join(per_opening, "opening_id")
+            .groupBy("employee_code")
+            .agg(F.sum("hires").alias("hires"), F.sum("sum_days").alias("sum_days"),
+                 F.min("min_days").alias("min_days"), F.max("max_days").alias("max_days"))
+            .select("employee_code", "hires", (F.col("sum_days") / F.col("hires")).alias("avg_days"),
+                    "min_days", "max_days"))
+
+
+def source_time_to_hire(candidates: DataFrame, applyfor: DataFrame) -> DataFrame:
+    """Per candidate source channel (null tokens as NULL): hired applications
+    and the mean, least and greatest days to hire."""
+    from ..functions.cleaning import null_token_to_null
+    per_candidate = (time_to_hire(applyfor).groupBy("candidate_id")
+                     .agg(F.count(F.lit(1)).alias("hires"), F.sum("days_to_hire").alias("sum_days"),
+                          F.min("days_to_hire").alias("min_days"),
+                          F.max("days_to_hire").alias("max_days")))
+    sources = candidates.select("candidate_id", null_token_to_null("source").alias("source"))
+    return (sources.join(per_candidate, "candidate_id")
+            .groupBy("source")
+            .agg(F.sum("hires").alias("hires"), F.sum("sum_days").alias("sum_days"),
+                 F.min("min_days").alias("min_days"), F.max("max_days").alias("max_days"))
+            .select("source", "hires", (F.col("sum_days") / F.col("hires")).alias("avg_days"),
+                    "min_days", "max_days"))
+
+
+def stage_conversion(applyfor: DataFrame) -> DataFrame:
+    """Per entered stage (exact name): stage entries, entries followed by
+    another stage of the same application, distinct candidates entering it
+    and the share of entries that moved on."""
+    log = fact_candidate_log(applyfor).where(F.col("stage_in_name").isNotNull())
+    per_candidate = (log.groupBy("stage_in_name", "candidate_id")
+                     .agg(F.count(F.lit(1)).alias("n"),
+                          F.count("stage_out_name").alias("moved")))
+    return (per_candidate.groupBy("stage_in_name")
+            .agg(F.sum("n").alias("entries"), F.sum("moved").alias("moved_on"),
+                 F.count("candidate_id").alias("candidates"))
+            .select("stage_in_name", "entries", "moved_on", "candidates",
+                    (F.col("moved_on") / F.col("entries")).alias("conversion")))
+
+
+def recruiter_time_to_hire_job(spark, source_dir):
+    return recruiter_time_to_hire(read_table(spark, source_dir, "applyfor"),
+                                  read_table(spark, source_dir, "person_in_charge"))
+
+
+def source_time_to_hire_job(spark, source_dir):
+    return source_time_to_hire(read_table(spark, source_dir, "candidates"),
+                               read_table(spark, source_dir, "applyfor"))
+
+
+def stage_conversion_job(spark, source_dir):
+    return stage_conversion(read_table(spark, source_dir, "applyfor"))
+
+
+RECRUITER_TIME_TO_HIRE_SQL = f"""
+WITH t AS ({TIME_TO_HIRE_SQL}),
+links AS (SELECT DISTINCT employee_code, opening_id FROM person_in_charge WHERE opening_id IS NOT NULL)
+SELECT l.employee_code, COUNT(*) AS hires, AVG(t.days_to_hire) AS avg_days,
+       MIN(t.days_to_hire) AS min_days, MAX(t.days_to_hire) AS max_days
+FROM links l JOIN t ON l.opening_id = t.opening_id
+GROUP BY l.employee_code
+"""
+
+SOURCE_TIME_TO_HIRE_SQL = f"""
+WITH t AS ({TIME_TO_HIRE_SQL})
+SELECT CASE WHEN c.source IN ('', 'nan', 'None') THEN NULL ELSE c.source END AS source,
+       COUNT(*) AS hires, AVG(t.days_to_hire) AS avg_days, MIN(t.days_to_hire) AS min_days,
+       MAX(t.days_to_hire) AS max_days
+FROM candidates c JOIN t ON c.candidate_id = t.candidate_id
+GROUP BY 1
+"""
+
+STAGE_CONVERSION_SQL = f"""
+WITH log AS ({FACT_CANDIDATE_LOG_SQL})
+SELECT stage_in_name, COUNT(*) AS entries, COUNT(stage_out_name) AS moved_on,
+       COUNT(DISTINCT candidate_id) AS candidates,
+       CAST(COUNT(stage_out_name) AS DOUBLE) / COUNT(*) AS conversion
+FROM log WHERE stage_in_name IS NOT NULL GROUP BY stage_in_name
+"""
