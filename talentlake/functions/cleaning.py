@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import ArrayType, MapType, StringType, StructType
 
 # Text values that the source writes for a missing value. Matched exactly:
 # case-sensitive and untrimmed, so 'NaN', 'none' and ' ' are kept.
@@ -41,3 +41,12 @@ def is_near_null_token(c: str | Column) -> Column:
     c = _col(c)
     folded = F.lower(F.regexp_replace(c, r"^\s+|\s+$", ""))
     return folded.isin("", "nan", "none") & ~c.isin(*NULL_TOKENS)
+
+
+def stringify(c: str | Column, data_type=None) -> Column:
+    """Text form of a value: nested values (arrays, maps, structs) as JSON,
+    everything else by cast."""
+    c = _col(c)
+    if isinstance(data_type, (ArrayType, MapType, StructType)):
+        return F.to_json(c)
+    return c.cast("string")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType, TimestampNTZType, TimestampType
 
 from ..functions.cleaning import normalize_nulls
-from ..functions.times import epoch_micros, truncate_to_second
+from ..functions.times import epoch_micros, format_iso, truncate_to_second
 from ..session import AVRO
 
 
@@ -37,12 +37,17 @@ def _timestamp_fields(schema: StructType) -> list[str]:
     return [f.name for f in schema.fields if isinstance(f.dataType, (TimestampType, TimestampNTZType))]
 
 
-def staging_encoding(df: DataFrame) -> DataFrame:
-    """Null tokens removed from text, times truncated to whole seconds."""
+def staging_encoding(df: DataFrame, iso_text: bool = False) -> DataFrame:
+    """Null tokens removed from text, times truncated to whole seconds.
+
+    Times keep their type; ``iso_text`` writes them instead as ISO text with
+    whole seconds and no offset (``2024-01-01T01:02:03``), for consumers that
+    read snapshots as text.
+    """
     clean = normalize_nulls(df)
     ts = set(_timestamp_fields(df.schema))
-    return clean.select(*[truncate_to_second(c).alias(c) if c in ts else F.col(c)
-                          for c in clean.columns])
+    encode = (lambda c: format_iso(c)) if iso_text else truncate_to_second
+    return clean.select(*[encode(c).alias(c) if c in ts else F.col(c) for c in clean.columns])
 
 
 def export_encoding(df: DataFrame) -> DataFrame:

@@ -44,15 +44,14 @@ def read_tables(spark: SparkSession, source_dir: str,
 
 def discover_tables(spark: SparkSession, source_dir: str,
                     names: tuple[str, ...] = SOURCE_TABLES) -> list[str]:
-    """Names of the source tables present under ``source_dir``.
-
-    Lists the folder through Spark's file index (``binaryFile`` with only the
-    ``path`` column selected, so no file content is read).
-    """
-    listing = (spark.read.format("binaryFile")
-               .option("pathGlobFilter", "*.parquet")
-               .load(source_dir.rstrip("/"))
-               .select("path"))
-    present = {row.path.rstrip("/").rsplit("/", 1)[-1][: -len(".parquet")]
-               for row in listing.collect()}
-    return [n for n in names if n in present]
+    """Names of the source tables present under ``source_dir``, as a single
+    Parquet file or a folder of part files. Only footers are read."""
+    from pyspark.errors import AnalysisException
+    present = []
+    for name in names:
+        try:
+            spark.read.parquet(table_path(source_dir, name)).schema
+        except AnalysisException:
+            continue
+        present.append(name)
+    return present
