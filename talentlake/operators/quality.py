@@ -80,6 +80,28 @@ def applyfor_quality_report(applyfor: DataFrame, candidates: DataFrame,
     return _union_all([row_rules, unknown_candidate, unknown_opening, repeated])
 
 
+# Shuffle slots over which rows with a NULL lookup key are spread.
+NULL_KEY_SALTS = 64
+
+
+def _lookup_flag(rows: DataFrame, keys: DataFrame, key: str, flag: str) -> DataFrame:
+    """Left-join ``rows`` with the distinct non-NULL ``key`` values of ``keys``,
+    adding ``flag`` (true when the key is known).
+
+    Rows whose key is NULL cannot match; they get a salt from a hash of the
+    whole row so they spread over ``NULL_KEY_SALTS`` shuffle slots instead of
+    all hashing to one. Known keys carry salt 0, like every non-NULL row.
+    """
+    salt = F.when(F.col(key).isNull(),
+                  F.pmod(F.xxhash64(*[F.col(c) for c in rows.columns]), F.lit(NULL_KEY_SALTS)))
+    salted = rows.withColumn("_salt", F.coalesce(salt, F.lit(0).cast("long")))
+    known = (keys.select(key).where(F.col(key).isNotNull()).distinct()
+             .select(F.col(key).alias("_key"), F.lit(0).cast("long").alias("_key_salt"),
+                     F.lit(True).alias(flag)))
+    cond = (salted[key] == known["_key"]) & (salted["_salt"] == known["_key_salt"])
+    return salted.join(known, cond, "left").drop("_salt", "_key", "_key_salt")
+
+
 def classify_applyfor(applyfor: DataFrame, candidates: DataFrame, job_description: DataFrame,
                       stage_names: tuple[str, ...] = STAGE_NAMES) -> DataFrame:
     """Every ``applyfor`` row (repeats kept) with ``reason``: the first rule it
@@ -87,14 +109,12 @@ def classify_applyfor(applyfor: DataFrame, candidates: DataFrame, job_descriptio
 
     Key membership comes from left joins with the distinct key sets. The
     large side is the preserved side, so adaptive execution can split a
-    partition made hot by one opening or by NULL keys, and broadcasts a key
-    set once its measured size allows.
+    partition made hot by one opening, and broadcasts a key set once its
+    measured size allows; NULL keys are salted (see ``_lookup_flag``).
     """
-    cand_ids = (candidates.select("candidate_id").where(F.col("candidate_id").isNotNull())
-                .distinct().withColumn("_known_candidate", F.lit(True)))
-    job_ids = (job_description.select("opening_id").where(F.col("opening_id").isNotNull())
-               .distinct().withColumn("_known_opening", F.lit(True)))
-    rows = applyfor.join(cand_ids, "candidate_id", "left").join(job_ids, "opening_id", "left")
+    rows = _lookup_flag(applyfor.select(*APPLYFOR_COLUMNS), candidates, "candidate_id",
+                        "_known_candidate")
+    rows = _lookup_flag(rows, job_description, "opening_id", "_known_opening")
     c = F.col
     reason = (F.when(c("candidate_id").isNull(), "null_candidate_id")
               .when(c("_known_candidate").isNull(), "unknown_candidate")
