@@ -103,3 +103,30 @@ def test_append_rejects_unknown_columns(spark, small_dir):
     # a missing column becomes NULL
     append_by_name(spark, dept.drop("location"), lake.dwh_db, "d", lake.table_dir(lake.dwh_db, "d"))
     assert spark.table(f"{lake.dwh_db}.d").where(F.col("location").isNull()).count() == dept.count()
+
+
+def test_recurring_append_resumes_without_repeats(spark, small_dir):
+    from talentlake.streaming.snapshots import append_new_snapshots, appended_batches
+    lake = Lake.for_run(spark, "t-recurring")
+    tables = sources(spark, small_dir, APPEND_TABLES)
+    checkpoint = f"{lake.root}/checkpoints/append"
+    loads.stage_schema(spark, tables, lake, "20240101")
+    append_new_snapshots(spark, lake, checkpoint, AS_OF)
+    loads.stage_schema(spark, tables, lake, "20240102")
+    append_new_snapshots(spark, lake, checkpoint, AS_OF)
+    append_new_snapshots(spark, lake, checkpoint, AS_OF)      # nothing new
+    counts = {(r.snapshot_day, r.table_name): r.row_count for r in appended_batches(spark, lake).collect()}
+    jobs = tables["job_description"].count()
+    assert counts[(20240101, "dim_job")] == jobs and counts[(20240102, "dim_job")] == jobs
+    assert {d for d, _ in counts} == {20240101, 20240102}
+
+
+def test_export_rerun_replaces_only_its_day(spark, small_dir):
+    lake = Lake.for_run(spark, "t-export")
+    applyfor = read_table(spark, small_dir, "applyfor")
+    n = applyfor.count()
+    loads.export_warehouse_snapshot(spark, applyfor, lake, "20240101")
+    loads.export_warehouse_snapshot(spark, applyfor, lake, "20240102")
+    again = loads.export_warehouse_snapshot(spark, applyfor, lake, "20240102")
+    assert again.count() == n
+    assert read_snapshot(spark, lake.export_dir("fact_candidate_log", "20240101")).count() == n
