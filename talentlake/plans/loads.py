@@ -28,7 +28,7 @@ from ..sinks.lake import Lake
 from ..sinks.writers import (append_by_name, ensure_database, export_encoding,
                              overwrite_partition, replace_table, staging_encoding, write_snapshot)
 from ..sources.snapshots import MANIFEST_SCHEMA, days_of, latest_days, read_snapshot
-from ..sources.tables import APPEND_TABLES, SOURCE_TABLES, discover_tables, read_table
+from ..sources.tables import APPEND_TABLES, SOURCE_TABLES, read_present_tables, read_table
 
 STAGE_REPORT = StructType([
     StructField("table_name", StringType(), False),
@@ -146,15 +146,32 @@ def export_table(spark: SparkSession, df: DataFrame, lake: Lake, name: str, day:
     return write_snapshot(export_encoding(df), lake.export_dir(name, day))
 
 
+def raw_snapshot(spark: SparkSession, sources: dict[str, DataFrame], lake: Lake,
+                 day: str) -> dict[str, DataFrame]:
+    """Write each source once, unchanged, under ``raw/<table>/snapshot=<day>``
+    and return readers of those copies. Models built from them all see the
+    same state of a source that keeps changing (a live database)."""
+    def copy(name: str):
+        path = f"{lake.root}/raw/{name}/snapshot={day}"
+        sources[name].write.mode("overwrite").parquet(path)
+        return name, path
+
+    return {name: spark.read.parquet(path) for name, path in _parallel(sources, copy)}
+
+
 def full_refresh(spark: SparkSession, sources: dict[str, DataFrame], lake: Lake,
-                 ctx: RunContext) -> DataFrame:
+                 ctx: RunContext, snapshot_first: bool = False) -> DataFrame:
     """Rebuild the seven warehouse tables from one read of the sources.
 
-    Null tokens are removed from every text column after the models are
-    built. Each table is replaced whole, then exported for ``ctx.day`` from
-    the table just written, so no model is computed twice.
+    With ``snapshot_first`` the sources are first copied once to the lake
+    (for sources that change while the run reads them); immutable files need
+    no copy. Null tokens are removed from every text column after the models
+    are built. Each table is replaced whole, then exported for ``ctx.day``
+    from the table just written, so no model is computed twice.
     """
     require_valid_sources(sources)
+    if snapshot_first:
+        sources = raw_snapshot(spark, sources, lake, ctx.day)
     ensure_database(spark, lake.dwh_db)
     models = {name: normalize_nulls(df) for name, df in build_models(sources, ctx.as_of).items()}
 
@@ -225,7 +242,7 @@ def export_warehouse_snapshot(spark: SparkSession, applyfor: DataFrame, lake: La
 # ---- jobs over a folder of source tables ------------------------------------------------------
 
 def source_tables(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
-    return {name: read_table(spark, source_dir, name) for name in discover_tables(spark, source_dir)}
+    return read_present_tables(spark, source_dir)
 
 
 def stage_schema_job(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -42,16 +42,21 @@ def read_tables(spark: SparkSession, source_dir: str,
     return {name: read_table(spark, source_dir, name) for name in names}
 
 
-def discover_tables(spark: SparkSession, source_dir: str,
-                    names: tuple[str, ...] = SOURCE_TABLES) -> list[str]:
-    """Names of the source tables present under ``source_dir``, as a single
-    Parquet file or a folder of part files. Only footers are read."""
+def read_present_tables(spark: SparkSession, source_dir: str,
+                        names: tuple[str, ...] = SOURCE_TABLES) -> dict[str, DataFrame]:
+    """The source tables present under ``source_dir`` (a single Parquet file
+    or a folder of part files each), opened once. Only footers are read."""
     from pyspark.errors import AnalysisException
-    present = []
+    present = {}
     for name in names:
         try:
-            spark.read.parquet(table_path(source_dir, name)).schema
+            present[name] = read_table(spark, source_dir, name)
         except AnalysisException:
             continue
-        present.append(name)
     return present
+
+
+def discover_tables(spark: SparkSession, source_dir: str,
+                    names: tuple[str, ...] = SOURCE_TABLES) -> list[str]:
+    """Names of the source tables present under ``source_dir``."""
+    return list(read_present_tables(spark, source_dir, names))

@@ -130,3 +130,25 @@ def test_export_rerun_replaces_only_its_day(spark, small_dir):
     again = loads.export_warehouse_snapshot(spark, applyfor, lake, "20240102")
     assert again.count() == n
     assert read_snapshot(spark, lake.export_dir("fact_candidate_log", "20240101")).count() == n
+
+
+def test_full_refresh_from_raw_snapshot_matches(spark, small_dir):
+    ctx = RunContext(as_of=AS_OF, day="20240302")
+    direct = loads.full_refresh(spark, sources(spark, small_dir), Lake.for_run(spark, "t-r1"), ctx)
+    copied = loads.full_refresh(spark, sources(spark, small_dir), Lake.for_run(spark, "t-r2"), ctx,
+                                snapshot_first=True)
+    assert sorted(map(tuple, direct.collect())) == sorted(map(tuple, copied.collect()))
+
+
+def test_copy_and_positional_append(spark, small_dir):
+    from talentlake.sinks.writers import append_by_position, copy_table, ensure_database, replace_table
+    lake = Lake.for_run(spark, "t-copy")
+    ensure_database(spark, lake.tmp_db)
+    dept = read_table(spark, small_dir, "department")
+    replace_table(dept, lake.tmp_db, "src", lake.table_dir(lake.tmp_db, "src"))
+    n = copy_table(spark, f"{lake.tmp_db}.src", lake.tmp_db, "dst", lake.table_dir(lake.tmp_db, "dst"))
+    assert n == dept.count()
+    # names are ignored: the first column lands in the first column
+    renamed = dept.toDF(*[f"c{i}" for i in range(len(dept.columns))])
+    append_by_position(spark, renamed, lake.tmp_db, "dst")
+    assert spark.table(f"{lake.tmp_db}.dst").count() == 2 * n
