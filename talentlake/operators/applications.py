@@ -91,13 +91,14 @@ def candidate_timeline(applyfor: DataFrame) -> DataFrame:
 
     The list is the result, so each application is gathered in one place;
     ordering uses a sort key with explicit NULL ranks (times last, then
-    name, then note) so the list is identical at any partitioning.
+    name) so the list is identical at any partitioning. The note, last in
+    the stage log's order, only orders rows with equal time and name, whose
+    list elements are equal, so it is left out of the gathered elements.
     """
     t = F.col("stage_in_time")
     key = F.struct(
         t.isNull().alias("t0"), t.alias("t"),
-        F.col("stage_in_name").isNull().alias("n0"), F.col("stage_in_name").alias("n"),
-        F.col("note").isNull().alias("x0"), F.col("note").alias("x"))
+        F.col("stage_in_name").isNull().alias("n0"), F.col("stage_in_name").alias("n"))
     grouped = applyfor.groupBy(*APPLICATION_KEYS).agg(
         F.sort_array(F.collect_list(key)).alias("rows"),
         F.min(t).alias("first_time"), F.max(t).alias("last_time"))
