@@ -80,7 +80,10 @@ def stage_schema(spark: SparkSession, tables: dict[str, DataFrame], lake: Lake,
     An empty table is skipped (its older snapshot stays current) and reported.
     Each day's folder is overwritten, so a rerun replaces that day. A manifest
     naming the day's tables is written last, marking the snapshot complete.
+    Required columns are checked before anything is written.
     """
+    require_valid_sources(tables, tuple(tables))
+
     def stage(name: str):
         df = tables[name]
         if df.isEmpty():
@@ -205,7 +208,9 @@ def append_snapshot(spark: SparkSession, lake: Lake, day: str, as_of: datetime)
     created; the query log is not touched.
     """
     ensure_database(spark, lake.dwh_db)
-    models = append_models(staged_sources(spark, lake, day), as_of)
+    staged = staged_sources(spark, lake, day)
+    require_valid_sources(staged, tuple(staged))
+    models = append_models(staged, as_of)
 
     def append(name: str):
         return (name, append_by_name(spark, models[name], lake.dwh_db, name,
@@ -221,7 +226,9 @@ def append_snapshot_replay_safe(spark: SparkSession, lake: Lake, day: str, as_of
     replaces its own rows and leaves other batches alone."""
     database = database or lake.dwh_db
     ensure_database(spark, database)
-    models = append_models(staged_sources(spark, lake, day), as_of)
+    staged = staged_sources(spark, lake, day)
+    require_valid_sources(staged, tuple(staged))
+    models = append_models(staged, as_of)
 
     def write(name: str):
         tagged = models[name].withColumn("batch_id", F.lit(batch_id))

@@ -152,3 +152,12 @@ def test_copy_and_positional_append(spark, small_dir):
     renamed = dept.toDF(*[f"c{i}" for i in range(len(dept.columns))])
     append_by_position(spark, renamed, lake.tmp_db, "dst")
     assert spark.table(f"{lake.tmp_db}.dst").count() == 2 * n
+
+
+def test_staging_refuses_a_source_missing_a_required_column(spark, small_dir):
+    from talentlake.operators.schema import SchemaError
+    lake = Lake.for_run(spark, "t-invalid")
+    tables = sources(spark, small_dir, ("applyfor",))
+    broken = {"applyfor": tables["applyfor"].drop("stage_in_time")}
+    with pytest.raises(SchemaError):
+        loads.stage_schema(spark, broken, lake, "20240101")
