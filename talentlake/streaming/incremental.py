@@ -7,13 +7,17 @@ key:
   a batch again replaces its own folder, so a replayed batch never adds rows.
 * the *view*: ``derive(rows)`` of all stored rows, per bucket.
 
-Applying a batch stores it, then recomputes only the buckets the batch
-touched from the store, writes that result to a staging folder, and swaps
-those buckets into the view with a dynamic partition overwrite. The
-recomputation reads the store, never the view, and the swap reads only the
-staging folder, so no job overwrites a path it reads. Any order of batches
-gives the same view, because each bucket is always derived from all rows
-stored for it.
+Applying a batch stores it, derives the view rows of the keys the batch
+holds from all rows stored for those keys, keeps the current view rows of
+the other keys in the touched buckets, writes the new bucket contents to a
+staging folder, and swaps those buckets into the view with a dynamic
+partition overwrite. The swap reads only the staging folder, so no job
+overwrites a path it reads. Any order of batches gives the same view,
+because each key is always derived from all rows stored for it.
+
+Work per batch grows with the rows stored for the batch's keys plus the
+size of the touched buckets; choose ``buckets`` so that a bucket stays a
+small share of the view (about one bucket per gigabyte of view).
 """
 
 from __future__ import annotations
@@ -51,23 +55,47 @@ class BucketedView:
     def _staging_path(self, batch_id) -> str:
         return f"{self.root}/incoming/batch={batch_id}"
 
+    def _current_view(self) -> DataFrame | None:
+        from pyspark.errors import AnalysisException
+        try:
+            return self.spark.read.parquet(self.view_path)
+        except AnalysisException:
+            return None
+
+    def _key_match(self, left: DataFrame, keys: DataFrame):
+        return [left[k].eqNullSafe(keys[f"_touched_{k}"]) for k in self.keys]
+
     def apply(self, batch: DataFrame, batch_id) -> None:
-        """Merge one batch; replaying a batch id leaves the view unchanged."""
+        """Merge one batch; replaying a batch id leaves the view unchanged.
+
+        Only the keys present in the batch are derived again, from all rows
+        stored for them; the other keys of the touched buckets keep their
+        current view rows. The new bucket contents are staged on shared
+        storage and then swapped in.
+        """
         tagged = (batch.withColumn(BUCKET, bucket_of(self.keys, self.buckets))
                   .withColumn(BATCH, F.lit(str(batch_id))))
         (tagged.repartition(F.col(BUCKET)).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic")
          .partitionBy(BUCKET, BATCH).parquet(self.store_path))
         store = self.spark.read.parquet(self.store_path)
+        this_batch = store.where(F.col(BATCH) == str(batch_id))
         # the touched buckets are at most ``buckets`` small integers
-        touched = [r[0] for r in store.where(F.col(BATCH) == str(batch_id))
-                   .select(BUCKET).distinct().collect()]
+        touched = [r[0] for r in this_batch.select(BUCKET).distinct().collect()]
         if not touched:
             return
+        touched_keys = this_batch.select(*[F.col(k).alias(f"_touched_{k}") for k in self.keys]) \
+            .distinct()
         rows = store.where(F.col(BUCKET).isin(touched))
-        derived = self.derive(rows).withColumn(BUCKET, bucket_of(self.keys, self.buckets))
+        rows = rows.join(touched_keys, self._key_match(rows, touched_keys), "left_semi")
+        fresh = self.derive(rows).withColumn(BUCKET, bucket_of(self.keys, self.buckets))
+        current = self._current_view()
+        if current is not None:
+            kept = current.where(F.col(BUCKET).isin(touched))
+            kept = kept.join(touched_keys, self._key_match(kept, touched_keys), "left_anti")
+            fresh = kept.unionByName(fresh)
         staging = self._staging_path(batch_id)
-        derived.repartition(F.col(BUCKET)).write.mode("overwrite").parquet(staging)
+        fresh.repartition(F.col(BUCKET)).write.mode("overwrite").parquet(staging)
         (self.spark.read.parquet(staging).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(self.view_path))
 
