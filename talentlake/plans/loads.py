@@ -73,11 +73,13 @@ def _parallel(items, fn):
 
 # ---- staging ----------------------------------------------------------------------------------
 
-def stage_schema(spark: SparkSession, tables: dict[str, DataFrame], lake: Lake, day: str) -> DataFrame:
+def stage_schema(spark: SparkSession, tables: dict[str, DataFrame], lake: Lake, day: str,
+                 skip_empty: bool = True) -> DataFrame:
     """Snapshot every non-empty source table for ``day``.
 
     Text null tokens become NULL and times lose their fraction of a second.
-    An empty table is skipped (its older snapshot stays current) and reported.
+    An empty table is skipped (its older snapshot stays current) and reported;
+    with ``skip_empty=False`` it is staged as an empty snapshot instead.
     Each day's folder is overwritten, so a rerun replaces that day. A manifest
     naming the day's tables is written last, marking the snapshot complete.
     Required columns are checked before anything is written.
@@ -86,7 +88,7 @@ def stage_schema(spark: SparkSession, tables: dict[str, DataFrame], lake: Lake,
 
     def stage(name: str):
         df = tables[name]
-        if df.isEmpty():
+        if skip_empty and df.isEmpty():
             return (name, int(day), 0, True)
         rows = write_snapshot(staging_encoding(df), lake.snapshot_dir(name, day))
         return (name, int(day), rows, False)
@@ -186,6 +188,22 @@ def full_refresh(spark: SparkSession, sources: dict[str, DataFrame], lake: Lake,
     return spark.createDataFrame(_parallel(models, refresh), COUNT_REPORT)
 
 
+def load_warehouse_exports(spark: SparkSession, lake: Lake, day: str,
+                           tables: tuple[str, ...] | None = None) -> DataFrame:
+    """Replace ``dwh.<table>`` from its dated exports: the latest export day
+    not after ``day`` wins, listed when the load runs."""
+    ensure_database(spark, lake.dwh_db)
+    latest = latest_days(spark, f"{lake.root}/dwh", day)
+    names = [t for t in (tables or tuple(sorted(latest))) if t in latest]
+
+    def load(name: str):
+        export = read_snapshot(spark, lake.export_dir(name, str(latest[name])))
+        rows = replace_table(export, lake.dwh_db, name, lake.table_dir(lake.dwh_db, name))
+        return (name, latest[name], rows)
+
+    return spark.createDataFrame(_parallel(names, load), LOAD_REPORT)
+
+
 def staged_sources(spark: SparkSession, lake: Lake, day: str,
                    names: tuple[str, ...] = APPEND_TABLES) -> dict[str, DataFrame]:
     """The day's staged copies (null tokens already NULL, whole-second times)."""

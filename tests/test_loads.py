@@ -161,3 +161,23 @@ def test_staging_refuses_a_source_missing_a_required_column(spark, small_dir):
     broken = {"applyfor": tables["applyfor"].drop("stage_in_time")}
     with pytest.raises(SchemaError):
         loads.stage_schema(spark, broken, lake, "20240101")
+
+
+def test_warehouse_load_takes_the_latest_export(spark, small_dir):
+    lake = Lake.for_run(spark, "t-exports")
+    applyfor = read_table(spark, small_dir, "applyfor")
+    loads.export_table(spark, applyfor.limit(5), lake, "fact_candidate_log", "20240101")
+    loads.export_table(spark, applyfor.limit(7), lake, "fact_candidate_log", "20240102")
+    report = loads.load_warehouse_exports(spark, lake, "20240103").collect()
+    assert [(r.table_name, r.snapshot_day, r.row_count) for r in report] == [
+        ("fact_candidate_log", 20240102, 7)]
+    assert spark.table(f"{lake.dwh_db}.fact_candidate_log").count() == 7
+    report = loads.load_warehouse_exports(spark, lake, "20240101").collect()
+    assert report[0].row_count == 5
+
+
+def test_staging_can_keep_empty_tables(spark, small_dir):
+    lake = Lake.for_run(spark, "t-keep-empty")
+    empty = {"department": read_table(spark, small_dir, "department").limit(0)}
+    report = loads.stage_schema(spark, empty, lake, "20240101", skip_empty=False).collect()
+    assert report[0].skipped is False and report[0].row_count == 0

@@ -59,3 +59,20 @@ def test_iso_text_staging_option(spark, small_dir):
     assert dict(out.dtypes)["stage_in_time"] == "string"
     value = out.where("stage_in_time IS NOT NULL").first().stage_in_time
     assert len(value) == 19 and value[10] == "T"
+
+
+def test_jdbc_discovery_lists_base_tables_only(spark, small_dir):
+    from talentlake.sources.jdbc import DERBY_TABLES_SQL, jdbc_source_tables, read_query
+    # an in-memory database that only this process can reach
+    url = f"jdbc:derby:memory:tl_disc_{uuid.uuid4().hex[:8]};create=true"
+    dept = spark.read.parquet(os.path.join(small_dir, "department.parquet"))
+    dept.write.format("jdbc").option("url", url).option("dbtable", "HRMS.DEPARTMENT").mode("overwrite").save()
+    dept.write.format("jdbc").option("url", url).option("dbtable", "HRMS.EMPLOYEE_X").mode("overwrite").save()
+    # a view, which discovery must leave out, created over the JVM's JDBC driver manager
+    jvm = spark.sparkContext._jvm
+    conn = jvm.java.sql.DriverManager.getConnection(url)
+    conn.createStatement().execute("CREATE VIEW HRMS.V_DEPT AS SELECT * FROM HRMS.DEPARTMENT")
+    conn.close()
+    tables = jdbc_source_tables(spark, url, "HRMS", catalog_sql=DERBY_TABLES_SQL)
+    assert sorted(tables) == ["DEPARTMENT", "EMPLOYEE_X"]
+    assert tables["DEPARTMENT"].count() == dept.count()
