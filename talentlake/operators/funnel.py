@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from ..context import SLA_SECONDS
 from ..functions.times import MICROS_PER_SECOND, elapsed_micros
+from .joins import left_join_spreading_nulls
 
 FUNNEL_COLUMNS = ("opening_id", "total_uv", "total_hired", "total_offered", "total_sla_on_time")
 
@@ -85,9 +86,9 @@ def fact_pic_tracking(person_in_charge: DataFrame, applyfor: DataFrame,
     funnel = opening_funnel(applyfor, sla_seconds)
     jobs = job_description.select("opening_id", "status", "num_positions")
     snapshot_date, stamp = audit_columns(as_of)
-    out = (person_in_charge.select("employee_code", "opening_id")
-           .join(funnel, "opening_id", "left")
-           .join(jobs, "opening_id", "left")
+    assignments = person_in_charge.select("employee_code", "opening_id")
+    out = (left_join_spreading_nulls(left_join_spreading_nulls(assignments, funnel, "opening_id"),
+                                     jobs, "opening_id")
            .select("employee_code", "opening_id", "status", "num_positions",
                    snapshot_date.alias("snapshot_date"),
                    "total_uv", "total_hired", "total_offered", "total_sla_on_time",

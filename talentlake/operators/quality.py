@@ -16,6 +16,7 @@ from pyspark.sql.types import StringType
 
 from ..functions.cleaning import NULL_TOKENS, is_near_null_token, null_token_to_null
 from ..operators.stage_log import with_next_stage
+from ..operators.joins import left_join_spreading_nulls
 from ..operators.schema import SOURCE_COLUMNS
 from ..sources.tables import SOURCE_TABLES, read_table, read_tables
 
@@ -80,26 +81,11 @@ def applyfor_quality_report(applyfor: DataFrame, candidates: DataFrame,
     return _union_all([row_rules, unknown_candidate, unknown_opening, repeated])
 
 
-# Shuffle slots over which rows with a NULL lookup key are spread.
-NULL_KEY_SALTS = 64
-
-
 def _lookup_flag(rows: DataFrame, keys: DataFrame, key: str, flag: str) -> DataFrame:
-    """Left-join ``rows`` with the distinct non-NULL ``key`` values of ``keys``,
-    adding ``flag`` (true when the key is known).
-
-    Rows whose key is NULL cannot match; they get a salt from a hash of the
-    whole row so they spread over ``NULL_KEY_SALTS`` shuffle slots instead of
-    all hashing to one. Known keys carry salt 0, like every non-NULL row.
-    """
-    salt = F.when(F.col(key).isNull(),
-                  F.pmod(F.xxhash64(*[F.col(c) for c in rows.columns]), F.lit(NULL_KEY_SALTS)))
-    salted = rows.withColumn("_salt", F.coalesce(salt, F.lit(0).cast("long")))
-    known = (keys.select(key).where(F.col(key).isNotNull()).distinct()
-             .select(F.col(key).alias("_key"), F.lit(0).cast("long").alias("_key_salt"),
-                     F.lit(True).alias(flag)))
-    cond = (salted[key] == known["_key"]) & (salted["_salt"] == known["_key_salt"])
-    return salted.join(known, cond, "left").drop("_salt", "_key", "_key_salt")
+    """Add ``flag`` (true when the non-NULL ``key`` occurs in ``keys``);
+    rows with a NULL key are spread over many shuffle partitions."""
+    known = keys.select(key).where(F.col(key).isNotNull()).distinct().withColumn(flag, F.lit(True))
+    return left_join_spreading_nulls(rows, known, key)
 
 
 def classify_applyfor(applyfor: DataFrame, candidates: DataFrame, job_description: DataFrame,
