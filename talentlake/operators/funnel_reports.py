@@ -17,7 +17,6 @@ from ..functions.cleaning import null_token_to_null
 from ..functions.codes import decode_status
 from ..operators.funnel import candidate_flags
 from ..operators.links import department_links, recruiter_links, with_department_name
-from ..plans.models import OPENING_FUNNEL_SQL
 from ..sources.tables import read_table
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from ..functions.cleaning import NULL_TOKENS, is_near_null_token, null_token_to_null
+from ..functions.cleaning import NULL_TOKENS, is_near_null_token
 from ..operators.stage_log import with_next_stage
 from ..operators.joins import left_join_spreading_nulls
 from ..operators.schema import SOURCE_COLUMNS

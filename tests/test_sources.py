@@ -62,7 +62,7 @@ def test_iso_text_staging_option(spark, small_dir):
 
 
 def test_jdbc_discovery_lists_base_tables_only(spark, small_dir):
-    from talentlake.sources.jdbc import DERBY_TABLES_SQL, jdbc_source_tables, read_query
+    from talentlake.sources.jdbc import DERBY_TABLES_SQL, jdbc_source_tables
     # an in-memory database that only this process can reach
     url = f"jdbc:derby:memory:tl_disc_{uuid.uuid4().hex[:8]};create=true"
     dept = spark.read.parquet(os.path.join(small_dir, "department.parquet"))

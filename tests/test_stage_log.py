@@ -3,7 +3,6 @@
 from datetime import datetime
 
 import pytest
-from pyspark.sql import Row
 
 from talentlake.operators.stage_log import (fact_candidate_log, fact_candidate_log_whole_days,
                                             last_stage_per_application)
