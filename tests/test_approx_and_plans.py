@@ -24,7 +24,9 @@ def test_approx_applicants_within_bounds(applyfor):
     errors = [abs(approx[k] - exact[k]) / exact[k] for k in exact if exact[k]]
     assert max(errors) <= 0.15
     assert sum(e <= 0.05 for e in errors) >= 0.99 * len(errors)
-    assert approx_opening_applicants(applyfor.unionByName(applyfor)).collect() is not None
+    doubled = {r.opening_id: r.approx_uv
+               for r in approx_opening_applicants(applyfor.unionByName(applyfor)).collect()}
+    assert doubled == approx
 
 
 def test_approx_quantiles_rank_within_one_percent(applyfor):
