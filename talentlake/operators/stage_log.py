@@ -54,15 +54,17 @@ def with_next_stage_single_window(applyfor: DataFrame, null_times_first: bool =
     )
 
 
-# Entry-day bucket given to rows without a time, so they sort last (or first).
-_LAST_DAY = 2**31 - 1
-_FIRST_DAY = -(2**31)
+# Entry-hour bucket given to rows without a time, so they sort last (or first).
+_LAST_BUCKET = 2**62
+_FIRST_BUCKET = -(2**62)
 
 
 def _day_bucket(null_times_first: bool) -> Column:
+    """Hours since 1970 of the entry time (field-wise, so zone-free): a bucket
+    that follows the row order and splits even a burst of a few days."""
     t = F.col("stage_in_time")
-    return F.coalesce(F.unix_date(t.cast("date")),
-                      F.lit(_FIRST_DAY if null_times_first else _LAST_DAY)).alias("_day")
+    hours = F.unix_date(t.cast("date")).cast("long") * F.lit(24) + F.hour(t).cast("long")
+    return F.coalesce(hours, F.lit(_FIRST_BUCKET if null_times_first else _LAST_BUCKET)).alias("_day")
 
 
 def _null_safe_keys() -> list[Column]:
@@ -83,16 +85,17 @@ def _next_stage_split_by_day(applyfor: DataFrame, null_times_first: bool = False
                              carry: tuple[str, ...] = ()) -> DataFrame:
     """The following stage for applications too large for one task.
 
-    The window runs per (application, entry day) rather than per application,
-    so an application with very many rows (all rows of an opening without a
-    candidate id, say) is spread over as many tasks as it has active days.
-    Days are contiguous ranges of the row order, so only the last row of each
-    day needs another value: the first row of the application's next active
-    day. The same window marks each day's first row; a ``lead`` over those
-    rows per application (a few rows per application) gives every day its
-    successor, and a left join on (application, day) — one row per key on
-    the narrow side — hands it to the day's last row. The join reuses the
-    window's partitioning, so only the narrow side is shuffled for it.
+    The window runs per (application, entry hour) rather than per
+    application, so an application with very many rows (all rows of an
+    opening without a candidate id, say) is spread over as many tasks as it
+    has active hours. Hours are contiguous ranges of the row order, so only
+    the last row of each hour needs another value: the first row of the
+    application's next active hour. The same window marks each hour's first
+    row; a ``lead`` over those rows per application (at most one row per
+    active hour) gives every hour its successor, and a left join on
+    (application, hour) — one row per key on the narrow side — hands it to
+    the hour's last row. The join reuses the window's partitioning, so only
+    the narrow side is shuffled for it.
     """
     day = _day_bucket(null_times_first)
     extra = [c for c in dict.fromkeys((*tie_breakers, *carry))]
