@@ -160,11 +160,16 @@ def stage_occupancy_daily(applyfor: DataFrame) -> DataFrame:
         F.least(F.date_sub(F.col("stage_out_time").cast("date"), 1), last_day))
     spans = (log.select("stage_in_name", start.alias("start"), end.alias("end"))
              .where(F.col("start") <= F.col("end")))
-    deltas = (spans.select("stage_in_name", F.col("start").alias("day"), F.lit(1).alias("d"))
-              .unionByName(spans.where(F.col("end") < last_day)
-                           .select("stage_in_name", F.date_add("end", 1).alias("day"),
-                                   F.lit(-1).alias("d")))
-              .groupBy("stage_in_name", "day").agg(F.sum("d").alias("d")))
+    # +1 on the first day, -1 on the day after the last one (none when the
+    # entry lasts to the end), both from one pass over the spans
+    change = F.array(
+        F.struct(F.col("start").alias("day"), F.lit(1).alias("d")),
+        F.when(F.col("end") < last_day,
+               F.struct(F.date_add("end", 1).alias("day"), F.lit(-1).alias("d"))))
+    deltas = (spans.select("stage_in_name", F.explode(change).alias("c"))
+              .where(F.col("c").isNotNull())
+              .groupBy("stage_in_name", F.col("c.day").alias("day"))
+              .agg(F.sum("c.d").alias("d")))
     w = Window.partitionBy("stage_in_name").orderBy("day")
     levels = deltas.select(
         "stage_in_name", "day",
