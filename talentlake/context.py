@@ -23,13 +23,10 @@ def format_day(ts: datetime) -> str:
 
 
 def shared_root(spark: SparkSession) -> str:
-    """Folder on shared storage for files a job writes.
-
-    Uses the cluster's ``spark.checkpoint.dir``; falls back to the SQL
-    warehouse folder, which is shared storage wherever managed tables work.
-    """
-    conf = spark.conf
-    root = conf.get("spark.checkpoint.dir", None) or conf.get("spark.sql.warehouse.dir")
+    """Folder on shared storage for files a job writes: the cluster's ``spark.checkpoint.dir``."""
+    root = spark.conf.get("spark.checkpoint.dir", None)
+    if not root:
+        raise RuntimeError("spark.checkpoint.dir is not set: jobs need a folder that all executors share")
     return root.rstrip("/")
 
 
