@@ -20,7 +20,10 @@ from talentlake.llm.source_mix import taken_words
 def drop_poor_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the quality rules; those labelled as good are the texts to resemble."""
     trusted = spark.read.parquet(f"{sf_dir}/labels.parquet").where("quality = 1")
-    return judge(docs, trusted, Scratch(spark, "quality-rules")).where("kept").select(*docs.columns)
+    scratch = Scratch(spark, "quality-rules")
+    # Written before it is filtered: Spark would else repeat all the rules' steps inside the filter.
+    judged = scratch.keep("judged", judge(docs, trusted, scratch).select(*docs.columns, F.col("kept").alias("_kept")))
+    return judged.where("_kept").drop("_kept")
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
