@@ -25,6 +25,9 @@ def try_parse_timestamp(c: str | Column) -> Column:
     return _col(c).try_cast("timestamp_ntz")
 
 
+ISO_FORMS = r"^\d{4}-\d{2}-\d{2}([ T]\d{2}:\d{2}:\d{2}(\.\d{1,6})?)?$"
+
+
 def parse_timestamp(c: str | Column, name: str,
                     tokens: tuple[str, ...] = NULL_TOKENS) -> Column:
     """Strict ISO parse of date text after removing the null tokens.
@@ -34,7 +37,8 @@ def parse_timestamp(c: str | Column, name: str,
     whatever the session's ANSI setting.
     """
     text = null_token_to_null(c, tokens)
-    parsed = text.try_cast("timestamp_ntz")
+    # The cast alone also takes a bare year, and drops a time zone.
+    parsed = F.when(text.rlike(ISO_FORMS), text.try_cast("timestamp_ntz"))
     return (F.when(text.isNotNull() & parsed.isNull(),
                    F.raise_error(F.concat(F.lit(f"unparsable timestamp in {name}: "), text)))
             .otherwise(parsed))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from ..context import REPORT_AS_OF, SLA_SECONDS
 from ..functions.times import MICROS_PER_DAY, elapsed_micros
-from ..operators.stage_log import APPLICATION_KEYS, fact_candidate_log, last_stage_per_application
+from ..operators.stage_log import APPLICATION_KEYS, fact_candidate_log, last_stage_per_application, with_next_stage
 from ..plans.models import FACT_CANDIDATE_LOG_SQL
 from ..sources.tables import read_table
 
@@ -376,13 +376,13 @@ def source_time_to_hire(candidates: DataFrame, applyfor: DataFrame) -> DataFrame
 
 
 def stage_conversion(applyfor: DataFrame) -> DataFrame:
-    """Per entered stage (exact name): stage entries, entries followed by
-    another stage of the same application, distinct candidates entering it
-    and the share of entries that moved on."""
-    log = fact_candidate_log(applyfor).where(F.col("stage_in_name").isNotNull())
+    """Per entered stage (exact name): stage entries, entries directly followed
+    by a row of another stage (or of an unnamed one), distinct candidates
+    entering it and the share of entries that moved on."""
+    log = with_next_stage(applyfor).where(F.col("stage_in_name").isNotNull())
+    moved = F.col("followed") & ~F.col("stage_out_name").eqNullSafe(F.col("stage_in_name"))
     per_candidate = (log.groupBy("stage_in_name", "candidate_id")
-                     .agg(F.count(F.lit(1)).alias("n"),
-                          F.count("stage_out_name").alias("moved")))
+                     .agg(F.count(F.lit(1)).alias("n"), F.count_if(moved).alias("moved")))
     return (per_candidate.groupBy("stage_in_name")
             .agg(F.sum("n").alias("entries"), F.sum("moved").alias("moved_on"),
                  F.count("candidate_id").alias("candidates"))
@@ -422,10 +422,16 @@ FROM candidates c JOIN t ON c.candidate_id = t.candidate_id
 GROUP BY 1
 """
 
-STAGE_CONVERSION_SQL = f"""
-WITH log AS ({FACT_CANDIDATE_LOG_SQL})
-SELECT stage_in_name, COUNT(*) AS entries, COUNT(stage_out_name) AS moved_on,
+STAGE_CONVERSION_SQL = """
+WITH log AS (
+    SELECT candidate_id, stage_in_name, LEAD(stage_in_name) OVER w AS following, LEAD(1) OVER w AS followed
+    FROM applyfor
+    WINDOW w AS (PARTITION BY candidate_id, opening_id
+                 ORDER BY stage_in_time NULLS LAST, stage_in_name NULLS LAST, note NULLS LAST))
+SELECT stage_in_name, COUNT(*) AS entries,
+       COUNT(*) FILTER (WHERE followed = 1 AND following IS DISTINCT FROM stage_in_name) AS moved_on,
        COUNT(DISTINCT candidate_id) AS candidates,
-       CAST(COUNT(stage_out_name) AS DOUBLE) / COUNT(*) AS conversion
+       CAST(COUNT(*) FILTER (WHERE followed = 1 AND following IS DISTINCT FROM stage_in_name) AS DOUBLE)
+           / COUNT(*) AS conversion
 FROM log WHERE stage_in_name IS NOT NULL GROUP BY stage_in_name
 """

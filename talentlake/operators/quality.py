@@ -183,7 +183,7 @@ def next_stage_consistency(applyfor: DataFrame) -> DataFrame:
         F.count_if(name_eq).alias("name_match"),
         F.count_if(time_eq).alias("time_match"),
         F.count_if(name_eq & time_eq).alias("both_match"),
-        F.count_if(F.col("next_stage_name").isNotNull() & F.col("stage_out_name").isNull())
+        F.count_if(F.col("next_stage_name").isNotNull() & ~F.col("followed"))
         .alias("stored_without_following"))
 
 
@@ -337,7 +337,8 @@ NEXT_STAGE_CONSISTENCY_SQL = """
 WITH d AS (
     SELECT next_stage_name, next_stage_time,
            LEAD(stage_in_name) OVER w AS stage_out_name,
-           LEAD(stage_in_time) OVER w AS stage_out_time
+           LEAD(stage_in_time) OVER w AS stage_out_time,
+           LEAD(1) OVER w AS followed
     FROM applyfor
     WINDOW w AS (PARTITION BY candidate_id, opening_id
                  ORDER BY stage_in_time ASC NULLS LAST, stage_in_name ASC NULLS LAST,
@@ -348,7 +349,7 @@ SELECT COUNT(*) AS rows,
        COUNT(*) FILTER (WHERE next_stage_time IS NOT DISTINCT FROM stage_out_time) AS time_match,
        COUNT(*) FILTER (WHERE next_stage_name IS NOT DISTINCT FROM stage_out_name
                           AND next_stage_time IS NOT DISTINCT FROM stage_out_time) AS both_match,
-       COUNT(*) FILTER (WHERE next_stage_name IS NOT NULL AND stage_out_name IS NULL)
+       COUNT(*) FILTER (WHERE next_stage_name IS NOT NULL AND followed IS NULL)
            AS stored_without_following
 FROM d
 """

@@ -50,7 +50,7 @@ def with_next_stage_single_window(applyfor: DataFrame, null_times_first: bool =
         "candidate_id", "opening_id", "stage_in_name", "stage_in_time",
         F.lead("stage_in_name").over(w).alias("stage_out_name"),
         F.lead("stage_in_time").over(w).alias("stage_out_time"),
-        "note", *carry,
+        "note", F.lead(F.lit(True)).over(w).isNotNull().alias("followed"), *carry,
     )
 
 
@@ -113,61 +113,33 @@ def _next_stage_split_by_day(applyfor: DataFrame, null_times_first: bool = False
     following = windowed.where(F.col("_first_of_day")).select(
         *_KEY_COLUMNS, "_day",
         F.lead("stage_in_name").over(w_days).alias("_day_next_name"),
-        F.lead("stage_in_time").over(w_days).alias("_day_next_time"))
+        F.lead("stage_in_time").over(w_days).alias("_day_next_time"),
+        F.lead(F.lit(True)).over(w_days).isNotNull().alias("_day_followed"))
     joined = windowed.join(following, [*_KEY_COLUMNS, "_day"], "left")
     last = F.col("_last_of_day")
     return joined.select(
         *APPLICATION_KEYS, "stage_in_name", "stage_in_time",
         F.when(last, F.col("_day_next_name")).otherwise(F.col("_next_name")).alias("stage_out_name"),
         F.when(last, F.col("_day_next_time")).otherwise(F.col("_next_time")).alias("stage_out_time"),
-        "note", *carry,
+        "note", (~last | F.col("_day_followed")).alias("followed"), *carry,
     )
 
 
-# Rows above which one application is treated as hot and split by entry day.
-HOT_APPLICATION_ROWS = 1_000_000
-# Share of rows sampled to find hot applications.
-HOT_SAMPLE_FRACTION = 0.01
-
-
-def hot_applications(applyfor: DataFrame, hot_rows: int = HOT_APPLICATION_ROWS,
-                     fraction: float = HOT_SAMPLE_FRACTION) -> DataFrame:
-    """Keys of applications that hold about ``hot_rows`` rows or more.
-
-    Counted on a row sample, with half the expected count as the cut-off: a
-    truly hot application is found with near certainty, and a wrong call
-    only changes which exact path its rows take. The answer holds at most
-    2 x rows / ``hot_rows`` keys, whatever the data, so it can be broadcast.
-    """
-    if fraction >= 1.0:
-        sampled, cut = applyfor, hot_rows
-    else:
-        sampled, cut = applyfor.sample(fraction=fraction, seed=17), max(1.0, hot_rows * fraction / 2)
-    return (sampled.select(*_null_safe_keys()).groupBy(*_KEY_COLUMNS)
-            .agg(F.count(F.lit(1)).alias("_rows"))
-            .where(F.col("_rows") >= F.lit(cut)).select(*_KEY_COLUMNS))
-
-
 def with_next_stage(applyfor: DataFrame, null_times_first: bool = False,
-                    hot_rows: int = HOT_APPLICATION_ROWS,
-                    sample_fraction: float = HOT_SAMPLE_FRACTION,
                     tie_breakers: tuple[str, ...] = (),
                     carry: tuple[str, ...] = ()) -> DataFrame:
-    """Project the log's input columns and add the following stage.
-
-    Ordinary applications take one ``lead`` window per application (one
-    exchange, one sort). Applications with ``hot_rows`` rows or more, which
-    would otherwise load a single task, are found by a count per application
-    and go through :func:`_next_stage_split_by_day`. The hot key set holds at
-    most rows / ``hot_rows`` keys, so it is broadcast; when it is empty,
-    adaptive execution drops the hot branch without scanning it.
+    """Project the log's input columns and add the following stage, and
+    whether there is a following row at all (``followed``).
+
+    An application of a known candidate has as many rows as that person has
+    stages, so one ``lead`` window takes each whole. Rows without a candidate
+    form one application per opening that grows with the table; they go
+    through :func:`_next_stage_split_by_day`.
     """
-    hot = F.broadcast(hot_applications(applyfor, hot_rows, sample_fraction))
-    keyed = applyfor.select(*_null_safe_keys(), *applyfor.columns)
-    ordinary = keyed.join(hot, _KEY_COLUMNS, "left_anti").drop(*_KEY_COLUMNS)
-    large = keyed.join(hot, _KEY_COLUMNS, "left_semi").drop(*_KEY_COLUMNS)
-    return (with_next_stage_single_window(ordinary, null_times_first, tie_breakers, carry)
-            .unionByName(_next_stage_split_by_day(large, null_times_first, tie_breakers, carry)))
+    known = with_next_stage_single_window(
+        applyfor.where(F.col("candidate_id").isNotNull()), null_times_first, tie_breakers, carry)
+    return known.unionByName(_next_stage_split_by_day(
+        applyfor.where(F.col("candidate_id").isNull()), null_times_first, tie_breakers, carry))
 
 
 def add_durations(log: DataFrame, whole_days: bool = False,

@@ -86,13 +86,12 @@ def scd2_history(snapshots: DataFrame, key: str, day_col: str, tracked: list[str
     next_day = days.select(day_col, F.lead(day_col).over(Window.orderBy(day_col))
                            .alias("_next_snapshot"))
     rows = (snapshots.select(key, day_col, *tracked)
-            .withColumn("_sig", F.xxhash64(*[F.col(c) for c in tracked]))
+            .withColumn("_sig", F.struct(*tracked))
             .join(next_day, day_col))
     w = Window.partitionBy(key).orderBy(day_col)
     starts = rows.select(
         "*",
-        (F.lag("_sig").over(w).isNull()
-         | (F.lag("_sig").over(w) != F.col("_sig"))
+        (~F.lag("_sig").over(w).eqNullSafe(F.col("_sig"))
          | (F.lag("_next_snapshot").over(w) != F.col(day_col))).cast("int").alias("_start"))
     versions = starts.withColumn(
         "_version", F.sum("_start").over(w.rowsBetween(Window.unboundedPreceding, 0)))

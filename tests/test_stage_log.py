@@ -96,8 +96,7 @@ def test_last_stage_per_application(applyfor):
 
 def test_hot_application_split_by_day_is_exact(spark):
     from pyspark.sql import functions as F
-    from talentlake.operators.stage_log import (add_durations, hot_applications, with_next_stage,
-                                                with_next_stage_single_window)
+    from talentlake.operators.stage_log import add_durations, with_next_stage, with_next_stage_single_window
     from tests.oracle import row_multiset
     # one application (no candidate id) with many rows over many days, ties and NULL times,
     # next to small ones
@@ -114,12 +113,23 @@ def test_hot_application_split_by_day_is_exact(spark):
                    (F.col("id") % 5).cast("string").alias("note")))
     small = spark.createDataFrame(ROWS, SCHEMA)
     df = hot.unionByName(small)
-    assert hot_applications(df, hot_rows=1000, fraction=1.0).count() == 1
     for first in (False, True):
         expected = row_multiset(add_durations(with_next_stage_single_window(df, first)).toPandas())
-        for fraction in (1.0, 0.5):
-            got = add_durations(with_next_stage(df, first, hot_rows=1000, sample_fraction=fraction))
-            assert row_multiset(got.toPandas()) == expected
+        assert row_multiset(add_durations(with_next_stage(df, first)).toPandas()) == expected
+
+
+def test_stage_log_keeps_rows_in_any_input_order_without_reused_exchanges(spark, applyfor):
+    from pyspark.sql import functions as F
+    from talentlake.operators.stage_log import fact_candidate_log
+    from tests.oracle import row_multiset
+    expected = row_multiset(fact_candidate_log(applyfor).toPandas())
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        for seed in range(3):
+            shuffled = fact_candidate_log(applyfor.orderBy(F.rand(seed)))
+            assert row_multiset(shuffled.toPandas()) == expected
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")
 
 
 def test_tie_breakers_and_carried_columns_on_both_paths(spark, odd_dir):
@@ -128,5 +138,5 @@ def test_tie_breakers_and_carried_columns_on_both_paths(spark, odd_dir):
     df = spark.read.parquet(f"{odd_dir}/applyfor.parquet")
     stored = ("next_stage_name", "next_stage_time")
     expected = row_multiset(with_next_stage_single_window(df, False, stored, stored).toPandas())
-    split = with_next_stage(df, hot_rows=1, sample_fraction=1.0, tie_breakers=stored, carry=stored)
+    split = with_next_stage(df, tie_breakers=stored, carry=stored)
     assert row_multiset(split.toPandas()) == expected

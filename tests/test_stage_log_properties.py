@@ -7,7 +7,8 @@ from datetime import datetime, timedelta
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from talentlake.operators.stage_log import add_durations, with_next_stage
+from talentlake.operators.stage_log import (_next_stage_split_by_day, add_durations, with_next_stage,
+                                            with_next_stage_single_window)
 
 SCHEMA = ("candidate_id long, opening_id long, stage_in_name string, stage_in_time timestamp_ntz, "
           "next_stage_name string, next_stage_time timestamp_ntz, note string")
@@ -48,12 +49,12 @@ def test_stage_log_matches_brute_force(spark, rows, null_times_first):
     full = [(c, o, n, t, None, None, x) for c, o, n, t, x in rows]
     df = spark.createDataFrame(full, SCHEMA)
     expected = brute([(c, o, n, t, x) for c, o, n, t, x in rows], null_times_first)
-    for hot_rows in (1_000_000, 1):
-        log = add_durations(with_next_stage(df, null_times_first, hot_rows=hot_rows, sample_fraction=1.0))
+    for way in (with_next_stage, with_next_stage_single_window, _next_stage_split_by_day):
+        log = add_durations(way(df, null_times_first)).collect()
         got = Counter((r.candidate_id, r.opening_id, r.stage_in_name, r.stage_in_time, r.stage_out_name,
-                       r.stage_out_time, r.note) for r in log.collect())
+                       r.stage_out_time, r.note) for r in log)
         assert got == expected
-        for r in log.collect():
+        for r in log:
             assert r.check_sla_on_time is not None
             if r.stage_in_name is None or r.stage_out_name is None:
                 assert r.time_to_respond_minutes is None
