@@ -30,7 +30,7 @@ def normalised(text):
 
 
 def word_counter(tokenizer_json: str):
-    """A ``mapInArrow`` function: (digest, text) to (digest, n_tokens).
+    """A ``mapInArrow`` function: (digest, text) to (digest, n_tokens), for texts that have the digest.
 
     Words between spaces are encoded apart and their counts remembered, at
     most ``MEMO_WORDS`` at a time. This equals encoding whole texts for
@@ -41,20 +41,23 @@ def word_counter(tokenizer_json: str):
         from tokenizers import Tokenizer
 
         tokenizer = Tokenizer.from_str(tokenizer_json)
-        memo: dict[str, int] = {"": 0}
+        memo: dict[bytes, int] = {}
         for batch in batches:
-            totals = []
-            for text in batch.column("text"):
-                words = text.as_py().split(" ")
+            digests, totals = [], []
+            for digest, text in zip(batch.column("digest").to_pylist(), batch.column("text")):
+                words = text.as_py().encode().split()
+                if hashlib.sha256(b" ".join(words)).hexdigest() != digest:
+                    continue
                 new = [w for w in dict.fromkeys(words) if w not in memo]
                 if new:
                     if len(memo) > MEMO_WORDS:
-                        memo = {"": 0}
+                        memo = {}
                         new = list(dict.fromkeys(words))
-                    encoded = tokenizer.encode_batch_fast(new, add_special_tokens=False)
+                    encoded = tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
                     memo.update(zip(new, map(len, encoded)))
+                digests.append(digest)
                 totals.append(sum(map(memo.__getitem__, words)))
-            yield pa.record_batch([batch.column("digest"), pa.array(totals, pa.int64())],
+            yield pa.record_batch([pa.array(digests, pa.string()), pa.array(totals, pa.int64())],
                                   names=["digest", "n_tokens"])
 
     return count
@@ -84,19 +87,19 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, cache_dir: str, limit: in
         tokenizer_json = f.read()
     version = hashlib.sha256(tokenizer_json.encode()).hexdigest()
 
-    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("raw"), normalised(F.col("text")).alias("text"))
-    keyed = texts.select("doc_id", "text", F.octet_length("raw").cast("long").alias("n_bytes"),
-                         F.sha2(F.col("text").cast("binary"), 256).alias("digest"))
+    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    # Digests are taken once; texts are read again only to encode the missing ones.
+    keyed = Scratch(spark, "token-counts").keep("digests", texts.select(
+        "doc_id", F.octet_length("text").cast("long").alias("n_bytes"),
+        F.sha2(normalised(F.col("text")).cast("binary"), 256).alias("digest")))
     known = read_cache(spark, cache_dir, version)
-    # One row stands for each missing text, found without moving texts.
-    missing = (keyed.groupBy("digest").agg(F.min("doc_id").alias("chosen"))
-               .join(known, "digest", "left_anti").withColumnRenamed("digest", "missing"))
-    chosen = keyed.join(missing, (keyed.digest == missing.missing) & keyed.doc_id.eqNullSafe(missing.chosen), "left_semi")
+    missing = keyed.groupBy("digest").agg(F.min("doc_id").alias("chosen")).join(known, "digest", "left_anti")
+    chosen = texts.join(missing, texts.doc_id.eqNullSafe(missing.chosen))
     fresh = chosen.select("digest", "text").mapInArrow(word_counter(tokenizer_json), "digest string, n_tokens long")
     fresh.withColumn("tokenizer", F.lit(version)).write.mode("append").parquet(cache_dir)
 
     counts = read_cache(spark, cache_dir, version)
-    return keyed.drop("text").join(counts, "digest", "left").select(
+    return keyed.join(counts, "digest", "left").select(
         "doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > limit).alias("over_limit"))
 
 
