@@ -25,10 +25,11 @@ from ..operators.schema import require_valid_sources
 from ..operators.stage_log import fact_candidate_log
 from ..plans.models import build_models
 from ..sinks.lake import Lake
-from ..sinks.writers import (append_by_name, ensure_database, export_encoding,
-                             overwrite_partition, replace_table, staging_encoding, write_snapshot)
+from ..sinks.writers import (align_by_name, append_by_name, ensure_database, ensure_partitioned_table,
+                             export_encoding, overwrite_partition, replace_table, staging_encoding,
+                             write_snapshot)
 from ..sources.snapshots import MANIFEST_SCHEMA, days_of, latest_days, read_snapshot
-from ..sources.tables import APPEND_TABLES, SOURCE_TABLES, read_present_tables, read_table
+from ..sources.tables import APPEND_TABLES, SOURCE_TABLES, read_table, read_tables
 
 STAGE_REPORT = StructType([
     StructField("table_name", StringType(), False),
@@ -59,6 +60,9 @@ BATCH_REPORT = StructType([
 APPEND_TARGETS = ("dim_job", "dim_employee", "dim_department", "dim_candidate",
                   "fact_candidate_log", "fact_pic_tracking")
 
+# Partition column of these tables: the batch that wrote a row, NULL for plain appends.
+BATCH = "batch_id"
+
 MAX_CONCURRENT_WRITES = 4
 
 
@@ -172,7 +176,9 @@ def full_refresh(spark: SparkSession, sources: dict[str, DataFrame], lake: Lake,
     (for sources that change while the run reads them); immutable files need
     no copy. Null tokens are removed from every text column after the models
     are built. Each table is replaced whole, then exported for ``ctx.day``
-    from the table just written, so no model is computed twice.
+    from the table just written, so no model is computed twice. Tables that
+    the appends extend are partitioned by ``batch_id``; the rows of the
+    refresh are batch ``refresh-<day>``. Exports leave that column out.
     """
     require_valid_sources(sources)
     if snapshot_first:
@@ -181,8 +187,13 @@ def full_refresh(spark: SparkSession, sources: dict[str, DataFrame], lake: Lake,
     models = {name: normalize_nulls(df) for name, df in build_models(sources, ctx.as_of).items()}
 
     def refresh(name: str):
-        rows = replace_table(models[name], lake.dwh_db, name, lake.table_dir(lake.dwh_db, name))
-        export_table(spark, spark.read.parquet(lake.table_dir(lake.dwh_db, name)), lake, name, ctx.day)
+        df, partition_by = models[name], None
+        if name in APPEND_TARGETS:
+            df, partition_by = df.withColumn(BATCH, F.lit(f"refresh-{ctx.day}")), [BATCH]
+        path = lake.table_dir(lake.dwh_db, name)
+        rows = replace_table(df, lake.dwh_db, name, path, partition_by)
+        written = spark.read.schema(df.schema).parquet(path).select(*models[name].columns)
+        export_table(spark, written, lake, name, ctx.day)
         return (name, rows)
 
     return spark.createDataFrame(_parallel(models, refresh), COUNT_REPORT)
@@ -219,16 +230,33 @@ def append_models(sources: dict[str, DataFrame], as_of: datetime) -> dict[str, D
     return {name: models[name] for name in APPEND_TARGETS}
 
 
-def append_snapshot(spark: SparkSession, lake: Lake, day: str, as_of: datetime) -> DataFrame:
-    """Append the six append-path models of one staged day, matched by name.
+def models_to_append(spark: SparkSession, lake: Lake, day: str, as_of: datetime,
+                     database: str) -> dict[str, DataFrame]:
+    """The append-path models of one staged day, with their targets in place.
 
-    No de-duplication: each run adds all rows again. Missing targets are
-    created; the query log is not touched.
+    Missing targets are created. All models are matched with their targets
+    here, so a column that a target lacks fails the run before any write.
     """
-    ensure_database(spark, lake.dwh_db)
+    ensure_database(spark, database)
     staged = staged_sources(spark, lake, day)
     require_valid_sources(staged, tuple(staged))
     models = append_models(staged, as_of)
+    for name, df in models.items():
+        ensure_partitioned_table(spark, df.schema, database, name, lake.table_dir(database, name), BATCH)
+        target = spark.table(f"`{database}`.`{name}`")
+        if BATCH not in target.columns:
+            raise ValueError(f"{database}.{name} has no column {BATCH}; a full refresh creates it")
+        align_by_name(df, target.schema)
+    return models
+
+
+def append_snapshot(spark: SparkSession, lake: Lake, day: str, as_of: datetime) -> DataFrame:
+    """Append the six append-path models of one staged day, matched by name.
+
+    No de-duplication: each run adds all rows again, without a ``batch_id``.
+    Missing targets are created; the query log is not touched.
+    """
+    models = models_to_append(spark, lake, day, as_of, lake.dwh_db)
 
     def append(name: str):
         return (name, append_by_name(spark, models[name], lake.dwh_db, name,
@@ -241,17 +269,13 @@ def append_snapshot_replay_safe(spark: SparkSession, lake: Lake, day: str, as_of
                                 batch_id: str, database: str | None = None) -> DataFrame:
     """The append keyed by ``batch_id``: each target is partitioned by it and
     only that partition is overwritten, so a retried or repeated batch
-    replaces its own rows and leaves other batches alone."""
+    replaces its own rows, also by none, and leaves other batches alone."""
     database = database or lake.dwh_db
-    ensure_database(spark, database)
-    staged = staged_sources(spark, lake, day)
-    require_valid_sources(staged, tuple(staged))
-    models = append_models(staged, as_of)
+    models = models_to_append(spark, lake, day, as_of, database)
 
     def write(name: str):
-        tagged = models[name].withColumn("batch_id", F.lit(batch_id))
-        overwrite_partition(spark, tagged, database, name, lake.table_dir(database, name), "batch_id")
-        rows = spark.table(f"`{database}`.`{name}`").where(F.col("batch_id") == batch_id).count()
+        rows = overwrite_partition(spark, models[name], database, name, lake.table_dir(database, name),
+                                   BATCH, batch_id)
         return (name, batch_id, rows)
 
     return spark.createDataFrame(_parallel(models, write), BATCH_REPORT)
@@ -266,31 +290,27 @@ def export_warehouse_snapshot(spark: SparkSession, applyfor: DataFrame, lake: La
 
 # ---- jobs over a folder of source tables ------------------------------------------------------
 
-def source_tables(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
-    return read_present_tables(spark, source_dir)
-
-
 def stage_schema_job(spark: SparkSession, source_dir: str) -> DataFrame:
     ctx = RunContext.report()
-    return stage_schema(spark, source_tables(spark, source_dir), Lake.for_run(spark, "stage"), ctx.day)
+    return stage_schema(spark, read_tables(spark, source_dir), Lake.for_run(spark, "stage"), ctx.day)
 
 
 def load_ods_job(spark: SparkSession, source_dir: str) -> DataFrame:
     ctx = RunContext.report()
     lake = Lake.for_run(spark, "ods")
-    stage_schema(spark, source_tables(spark, source_dir), lake, ctx.day)
+    stage_schema(spark, read_tables(spark, source_dir), lake, ctx.day)
     return load_ods(spark, lake, ctx.day)
 
 
 def full_refresh_job(spark: SparkSession, source_dir: str) -> DataFrame:
     ctx = RunContext.report()
-    return full_refresh(spark, source_tables(spark, source_dir), Lake.for_run(spark, "refresh"), ctx)
+    return full_refresh(spark, read_tables(spark, source_dir), Lake.for_run(spark, "refresh"), ctx)
 
 
 def snapshot_to_temp_job(spark: SparkSession, source_dir: str) -> DataFrame:
     ctx = RunContext.report()
     lake = Lake.for_run(spark, "temp")
-    stage_schema(spark, source_tables(spark, source_dir), lake, ctx.day)
+    stage_schema(spark, read_tables(spark, source_dir), lake, ctx.day)
     return snapshot_to_temp(spark, lake, ctx.day)
 
 

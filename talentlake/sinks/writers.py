@@ -7,6 +7,8 @@ evaluates the plan a second time.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType, TimestampNTZType, TimestampType
@@ -71,10 +73,12 @@ def replace_table(df: DataFrame, database: str, table: str, path: str,
     """Replace a catalog table whole (created if absent); returns rows written.
 
     The table is external at ``path``: dropping or replacing its catalog
-    entry never depends on the warehouse folder.
+    entry never depends on the warehouse folder. Partitions of earlier
+    contents go as well, whatever the session's overwrite mode.
     """
     counted, obs = observed(df)
-    writer = counted.write.mode("overwrite").format("parquet").option("path", path)
+    writer = (counted.write.mode("overwrite").format("parquet").option("path", path)
+              .option("partitionOverwriteMode", "static"))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.saveAsTable(f"`{database}`.`{table}`")
@@ -118,23 +122,42 @@ def append_by_position(spark: SparkSession, df: DataFrame, database: str, table:
     return observed_rows(obs)
 
 
+def ensure_partitioned_table(spark: SparkSession, schema: StructType, database: str, table: str,
+                             path: str, partition_column: str) -> None:
+    """Create ``database.table`` at ``path`` with a text partition column after
+    the columns of ``schema``, unless it exists. Data found at ``path`` is kept."""
+    if table_exists(spark, database, table):
+        return
+    # Makes the folder where it is missing, which the search for partitions needs.
+    empty = spark.createDataFrame([], schema).withColumn(partition_column, F.lit("").cast("string"))
+    empty.write.mode("append").partitionBy(partition_column).parquet(path)
+    columns = ", ".join(f"{quoted(f.name)} {f.dataType.simpleString()}" for f in schema.fields)
+    location = path.replace("\\", "\\\\").replace("'", "\\'")
+    spark.sql(f"CREATE TABLE `{database}`.`{table}` ({columns}, {quoted(partition_column)} string) "
+              f"USING parquet PARTITIONED BY ({quoted(partition_column)}) LOCATION '{location}'")
+    spark.sql(f"ALTER TABLE `{database}`.`{table}` RECOVER PARTITIONS")
+
+
+def quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
 def overwrite_partition(spark: SparkSession, df: DataFrame, database: str, table: str, path: str,
-                        partition_column: str) -> int:
-    """Replace only the partitions present in ``df``; other partitions are
-    untouched. Creates the table partitioned by ``partition_column`` when
-    missing.
-
-    The rows are written to the table's folder with the dynamic overwrite
-    mode set on this write alone (whatever the session's setting), then the
-    catalog picks up the partition folders.
+                        partition_column: str, value: str) -> int:
+    """Replace the rows of one partition of an existing table by ``df``, which
+    lacks the partition column; returns rows written.
+
+    The rows go straight to the partition's folder, so an empty ``df`` empties
+    the partition. ``value`` may hold letters, digits, ``_``, ``.`` and ``-``,
+    which folder names keep as they are.
     """
-    if not table_exists(spark, database, table):
-        return replace_table(df, database, table, path, [partition_column])
-    aligned = align_by_name(df, spark.table(f"`{database}`.`{table}`").schema)
-    counted, obs = observed(aligned)
-    (counted.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(partition_column).format("parquet").save(path))
-    spark.sql(f"ALTER TABLE `{database}`.`{table}` RECOVER PARTITIONS")
+    if not re.fullmatch(r"[A-Za-z0-9_.-]+", value):
+        raise ValueError(f"not usable as a partition folder: {value!r}")
+    target = spark.table(f"`{database}`.`{table}`").schema
+    counted, obs = observed(align_by_name(df, StructType([f for f in target.fields if f.name != partition_column])))
+    counted.write.mode("overwrite").parquet(f"{path}/{partition_column}={value}")
+    spark.sql(f"ALTER TABLE `{database}`.`{table}` ADD IF NOT EXISTS "
+              f"PARTITION ({quoted(partition_column)} = '{value}')")
     spark.catalog.refreshTable(f"`{database}`.`{table}`")
     return observed_rows(obs)
 

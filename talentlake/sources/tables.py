@@ -3,6 +3,7 @@ files (one ``<table>.parquet`` per table) or from any other DataFrame source."""
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 # The seven base tables of the recruitment source schema, in load order.
@@ -42,21 +43,18 @@ def read_tables(spark: SparkSession, source_dir: str,
     return {name: read_table(spark, source_dir, name) for name in names}
 
 
-def read_present_tables(spark: SparkSession, source_dir: str,
-                        names: tuple[str, ...] = SOURCE_TABLES) -> dict[str, DataFrame]:
-    """The source tables present under ``source_dir`` (a single Parquet file
-    or a folder of part files each), opened once. Only footers are read."""
-    from pyspark.errors import AnalysisException
-    present = {}
+def discover_tables(spark: SparkSession, source_dir: str,
+                    names: tuple[str, ...] = SOURCE_TABLES) -> list[str]:
+    """Names of the source tables present under ``source_dir`` (a single Parquet
+    file or a folder of part files each). A table that is there but cannot be
+    opened raises its error. Only footers are read."""
+    present = []
     for name in names:
         try:
-            present[name] = read_table(spark, source_dir, name)
-        except AnalysisException:
-            continue
+            read_table(spark, source_dir, name)
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+        else:
+            present.append(name)
     return present
-
-
-def discover_tables(spark: SparkSession, source_dir: str,
-                    names: tuple[str, ...] = SOURCE_TABLES) -> list[str]:
-    """Names of the source tables present under ``source_dir``."""
-    return list(read_present_tables(spark, source_dir, names))

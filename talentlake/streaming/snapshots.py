@@ -48,11 +48,13 @@ def append_new_snapshots(spark: SparkSession, lake: Lake, checkpoint: str, as_of
 
 
 def appended_batches(spark: SparkSession, lake: Lake) -> DataFrame:
-    """Rows per (day, target table) in the append targets."""
+    """Rows per (day, target table) that completed snapshots brought to the
+    append targets; rows of a full refresh or a plain append belong to no day."""
     frames = []
     for name in APPEND_TARGETS:
         if spark.catalog.tableExists(f"{lake.dwh_db}.{name}"):
             frames.append(spark.table(f"`{lake.dwh_db}`.`{name}`")
+                          .where(F.col("batch_id").rlike(r"^\d{8}$"))
                           .groupBy(F.col("batch_id").cast("int").alias("snapshot_day"))
                           .agg(F.count(F.lit(1)).alias("row_count"))
                           .select("snapshot_day", F.lit(name).alias("table_name"), "row_count"))

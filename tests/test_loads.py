@@ -181,3 +181,47 @@ def test_staging_can_keep_empty_tables(spark, small_dir):
     empty = {"department": read_table(spark, small_dir, "department").limit(0)}
     report = loads.stage_schema(spark, empty, lake, "20240101", skip_empty=False).collect()
     assert report[0].skipped is False and report[0].row_count == 0
+
+
+def test_refresh_append_and_replays_share_one_warehouse(spark, small_dir):
+    from talentlake.streaming.snapshots import append_new_snapshots, appended_batches
+    lake = Lake.for_run(spark, "t-shared")
+    tables = sources(spark, small_dir)
+    ctx = RunContext(as_of=AS_OF, day="20240101")
+    refreshed = {r.table_name: r.row_count for r in loads.full_refresh(spark, tables, lake, ctx).collect()}
+    assert "batch_id" not in read_snapshot(spark, lake.export_dir("dim_job", "20240101")).columns
+
+    loads.stage_schema(spark, {n: tables[n] for n in APPEND_TABLES}, lake, "20240102")
+    append_new_snapshots(spark, lake, f"{lake.root}/checkpoints/append", AS_OF)
+    for _ in range(2):
+        report = loads.append_snapshot_replay_safe(spark, lake, "20240102", AS_OF, "20240102").collect()
+    loads.append_snapshot(spark, lake, "20240102", AS_OF)
+
+    def batches(name):
+        return {r.batch_id: r["count"] for r in spark.table(f"{lake.dwh_db}.{name}").groupBy("batch_id").count().collect()}
+
+    for r in report:
+        n = refreshed[r.table_name]
+        assert r.row_count == n and batches(r.table_name) == {"refresh-20240101": n, "20240102": n, None: n}
+    assert {r.snapshot_day for r in appended_batches(spark, lake).collect()} == {20240102}
+
+    # The day is staged again without rows: its batch goes, the others stay.
+    loads.stage_schema(spark, {n: tables[n].limit(0) for n in APPEND_TABLES}, lake, "20240102", skip_empty=False)
+    loads.append_snapshot_replay_safe(spark, lake, "20240102", AS_OF, "20240102")
+    assert batches("dim_job") == {"refresh-20240101": refreshed["dim_job"], None: refreshed["dim_job"]}
+
+    # A refresh removes what the appends brought.
+    loads.full_refresh(spark, tables, lake, ctx)
+    assert batches("dim_job") == {"refresh-20240101": refreshed["dim_job"]}
+
+
+def test_append_checks_all_targets_before_it_writes(spark, small_dir):
+    from talentlake.sinks.writers import ensure_database, replace_table
+    lake = Lake.for_run(spark, "t-check-first")
+    loads.stage_schema(spark, sources(spark, small_dir, APPEND_TABLES), lake, "20240101")
+    ensure_database(spark, lake.dwh_db)
+    narrow = spark.createDataFrame([(1, "x")], "opening_id long, batch_id string")
+    replace_table(narrow, lake.dwh_db, "fact_pic_tracking", lake.table_dir(lake.dwh_db, "fact_pic_tracking"), ["batch_id"])
+    with pytest.raises(ValueError):
+        loads.append_snapshot(spark, lake, "20240101", AS_OF)
+    assert spark.table(f"{lake.dwh_db}.dim_job").isEmpty()
