@@ -44,6 +44,20 @@ def candidate_flags(applyfor: DataFrame, sla_seconds: int = SLA_SECONDS) -> Data
                  F.bool_or("on_time").alias("on_time")))
 
 
+def alike_candidates(flags: DataFrame, *marks: str) -> DataFrame:
+    """``flags`` with candidates of the same openings and ``marks`` taken together.
+
+    The smallest ``candidate_id`` stands for each such group and ``n`` is its
+    size, so joins of openings with their recruiters or departments meet each
+    kind of candidate once, not every candidate. NULL ids are left out.
+    """
+    seen = (flags.where(F.col("candidate_id").isNotNull() & F.col("opening_id").isNotNull())
+            .groupBy("candidate_id")
+            .agg(F.sort_array(F.collect_list(F.struct("opening_id", *marks))).alias("seen")))
+    return (seen.groupBy("seen").agg(F.min("candidate_id").alias("candidate_id"), F.count(F.lit(1)).alias("n"))
+            .select("candidate_id", "n", F.inline("seen")))
+
+
 def count_candidates(flags: DataFrame, *keys: str) -> DataFrame:
     """Distinct non-NULL candidates per group and how many carry each flag.
 

@@ -3,9 +3,10 @@ rollups, job-family rollup with subtotals, source channel effectiveness,
 fill rate, offer-to-hire conversion and approximate applicant counts.
 
 Distinct-candidate counts over several openings are computed from one row
-per (opening, candidate): linking that table to recruiters or departments
-and reducing again to one row per (group, candidate) keeps every count exact
-without shipping raw stage rows through a join.
+per opening and kind of candidate (those who reached the same in the same
+openings): linking that table to recruiters or departments, reducing again
+to one row per (group, kind) and adding up the kinds' sizes keeps every count
+exact without shipping candidates through a join.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ..functions.cleaning import null_token_to_null
 from ..functions.codes import decode_status
-from ..operators.funnel import candidate_flags
+from ..operators.funnel import alike_candidates, candidate_flags
 from ..operators.links import department_links, recruiter_links, with_department_name
 from ..sources.tables import read_table
 
@@ -37,13 +38,13 @@ def _distinct_over_links(flags: DataFrame, links: DataFrame, key: str) -> DataFr
     applications still appears with zero counts.
     """
     openings = links.groupBy(key).agg(F.count(F.lit(1)).alias("openings"))
-    per_candidate = (links.join(flags.where(F.col("candidate_id").isNotNull()), "opening_id")
-                     .groupBy(key, "candidate_id")
-                     .agg(F.bool_or("hired").alias("hired"), F.bool_or("offered").alias("offered")))
-    counts = per_candidate.groupBy(key).agg(
-        F.count(F.lit(1)).alias("applicants"),
-        F.count_if("hired").alias("hired"),
-        F.count_if("offered").alias("offered"))
+    per_kind = (links.join(alike_candidates(flags, "hired", "offered"), "opening_id")
+                .groupBy(key, "candidate_id", "n")
+                .agg(F.bool_or("hired").alias("hired"), F.bool_or("offered").alias("offered")))
+    counts = per_kind.groupBy(key).agg(
+        F.sum("n").alias("applicants"),
+        F.sum(F.when(F.col("hired"), F.col("n"))).alias("hired"),
+        F.sum(F.when(F.col("offered"), F.col("n"))).alias("offered"))
     return (openings.join(counts, key, "left")
             .select(key, "openings",
                     *[F.coalesce(F.col(c), F.lit(0).cast("long")).alias(c)
@@ -66,28 +67,28 @@ def funnel_rollup(applyfor: DataFrame, job_description: DataFrame) -> DataFrame:
     """Applicants and hires per (job family, decoded status), per family and
     in total, each counted as distinct candidates within its group.
 
-    The grouping sets run over one row per (family, status, candidate), so
-    the ``Expand`` copies only that reduced table, three times.
+    The grouping sets run over one row per (family, status, kind of
+    candidate), so the ``Expand`` copies only that reduced table, three times.
     """
     status_type = job_description.schema["status"].dataType
     pairs = (job_description
              .select("opening_id", "job_family",
                      decode_status("status", status_type).alias("status"))
              .distinct())
-    flags = candidate_flags(applyfor).where(F.col("candidate_id").isNotNull())
-    per_candidate = (pairs.join(flags, "opening_id", "left")
-                     .groupBy("job_family", "status", "candidate_id")
-                     .agg(F.bool_or("hired").alias("hired")))
-    grouped = per_candidate.groupingSets(
+    per_kind = (pairs.join(alike_candidates(candidate_flags(applyfor), "hired"), "opening_id", "left")
+                .groupBy("job_family", "status", "candidate_id", "n")
+                .agg(F.bool_or("hired").alias("hired")))
+    grouped = per_kind.groupingSets(
         [["job_family", "status", "candidate_id"], ["job_family", "candidate_id"], ["candidate_id"]],
         "job_family", "status", "candidate_id",
-    ).agg(F.bool_or("hired").alias("hired"),
+    ).agg(F.bool_or("hired").alias("hired"), F.max("n").alias("n"),
           F.grouping_id("job_family", "status", "candidate_id").alias("gid"))
     level = (F.when(F.col("gid") == 0, "detail").when(F.col("gid") == 2, "family")
              .otherwise("total"))
+    none = F.lit(0).cast("long")
     return (grouped.groupBy(level.alias("level"), "job_family", "status")
-            .agg(F.count("candidate_id").alias("applicants"),
-                 F.count_if(F.col("candidate_id").isNotNull() & F.col("hired")).alias("hired")))
+            .agg(F.coalesce(F.sum("n"), none).alias("applicants"),
+                 F.coalesce(F.sum(F.when(F.col("hired"), F.col("n"))), none).alias("hired")))
 
 
 def source_effectiveness(candidates: DataFrame, applyfor: DataFrame) -> DataFrame:

@@ -6,6 +6,8 @@ import pytest
 
 from talentlake.functions.times import parse_timestamp
 from talentlake.operators.applications import stage_conversion
+from talentlake.operators.funnel import alike_candidates, candidate_flags
+from talentlake.operators.funnel_reports import funnel_rollup, recruiter_rollup
 from talentlake.operators.quality import next_stage_consistency
 from talentlake.streaming.merges import scd2_history
 
@@ -42,3 +44,32 @@ def test_history_tells_which_column_is_null(spark):
 def test_other_date_forms_fail(spark, text):
     with pytest.raises(Exception, match="unparsable timestamp"):
         spark.createDataFrame([(text,)], "t string").select(parse_timestamp("t", "t")).collect()
+
+
+def applications(spark, rows):
+    """(candidate_id, opening_id, next_stage_name) as stage rows."""
+    return spark.createDataFrame([(c, o, "Applied", day(1), n, day(2), None) for c, o, n in rows], APPLYFOR)
+
+
+def test_recruiters_count_each_candidate_once(spark):
+    rows = applications(spark, [(1, 10, "Hired"), (1, 20, None), (2, 10, None), (3, 10, None), (3, 10, "Offered"),
+                                (4, 20, None), (None, 10, "Hired"), (5, None, "Hired")])
+    links = spark.createDataFrame([("a", 10), ("a", 20), ("a", 20), ("b", 20), ("c", 30), ("d", None)],
+                                  "employee_code string, opening_id long")
+    got = {r.employee_code: tuple(r)[1:] for r in recruiter_rollup(links, rows).collect()}
+    assert got == {"a": (2, 4, 1, 1), "b": (1, 2, 0, 0), "c": (1, 0, 0, 0)}
+
+
+def test_job_families_count_each_candidate_once(spark):
+    rows = applications(spark, [(1, 10, "Hired"), (1, 20, None), (2, 10, None), (3, 20, None), (None, 10, "Hired")])
+    jobs = spark.createDataFrame([(10, "x", "1"), (20, "x", "1"), (20, "y", "1"), (30, "z", "1")],
+                                 "opening_id long, job_family string, status string")
+    got = {(r.level, r.job_family): (r.applicants, r.hired) for r in funnel_rollup(rows, jobs).collect()}
+    assert got == {(level, family): n for level in ("detail", "family")
+                   for family, n in {"x": (3, 1), "y": (2, 0), "z": (0, 0)}.items()} | {("total", None): (3, 1)}
+
+
+def test_candidates_of_one_opening_are_joined_by_kind(spark):
+    rows = applications(spark, [(c, 10, "Hired" if c % 10 == 0 else None) for c in range(200)])
+    kinds = alike_candidates(candidate_flags(rows), "hired", "offered").collect()
+    assert sorted((r.n, r.hired) for r in kinds) == [(20, True), (180, False)]
