@@ -120,8 +120,9 @@ def quarantine_applyfor(spark, applyfor: DataFrame, candidates: DataFrame,
 
     The classification (two key lookups) runs once and is written to a
     staging folder on shared storage; both tables are then plain scans of
-    it, and clean plus quarantined rows are exactly the input rows. Returns
-    the quarantined rows as written.
+    it, and clean plus quarantined rows are exactly the input rows. The rows
+    per reason go to ``<quality>.applyfor_quarantine_counts``. Returns the
+    quarantined rows as written.
     """
     from ..sinks.writers import ensure_database, replace_table
     db = lake.quality_db
@@ -134,6 +135,8 @@ def quarantine_applyfor(spark, applyfor: DataFrame, candidates: DataFrame,
                   db, "applyfor_clean", lake.table_dir(db, "applyfor_clean"))
     replace_table(classified.where(F.col("reason").isNotNull()),
                   db, "applyfor_quarantine", lake.table_dir(db, "applyfor_quarantine"))
+    replace_table(quarantine_counts(spark, lake), db, "applyfor_quarantine_counts",
+                  lake.table_dir(db, "applyfor_quarantine_counts"))
     return spark.table(f"`{db}`.`applyfor_quarantine`")
 
 

@@ -17,3 +17,5 @@ def test_clean_plus_quarantined_equals_input(spark, odd_dir):
     assert row_multiset(both.toPandas()) == row_multiset(read("applyfor").toPandas())
     reasons = {r.reason for r in quarantined.select("reason").distinct().collect()}
     assert None not in reasons and "null_candidate_id" in reasons
+    counts = {r.reason: r["rows"] for r in spark.table(f"{lake.quality_db}.applyfor_quarantine_counts").collect()}
+    assert counts == {r.reason: r["count"] for r in quarantined.groupBy("reason").count().collect()}
