@@ -76,3 +76,14 @@ def test_jdbc_discovery_lists_base_tables_only(spark, small_dir):
     tables = jdbc_source_tables(spark, url, "HRMS", catalog_sql=DERBY_TABLES_SQL)
     assert sorted(tables) == ["DEPARTMENT", "EMPLOYEE_X"]
     assert tables["DEPARTMENT"].count() == dept.count()
+
+
+def test_a_missing_table_is_not_passed_over(spark, scratch, small_dir):
+    from pyspark.errors import AnalysisException
+    from talentlake.plans.loads import stage_schema_job
+    from talentlake.sources.tables import discover_tables
+    folder = os.path.join(scratch, f"partial-{uuid.uuid4().hex[:8]}")
+    spark.read.parquet(os.path.join(small_dir, "department.parquet")).write.parquet(f"{folder}/department.parquet")
+    assert discover_tables(spark, folder) == ["department"]
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        stage_schema_job(spark, folder)
