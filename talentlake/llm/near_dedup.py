@@ -4,6 +4,10 @@ Each tree sorts the documents by their signature, read from another place on.
 Neighbours in a sorted order have the longest common prefix, so crowded
 regions are told apart by deeper values and sparse ones by a few. Neighbours
 whose signatures agree well enough are compared on their full shingle sets.
+
+This joins most of each group at little cost. An exact search then finds the
+links between documents that are still apart: similar sets share one of their
+rarest shingles, however many documents have most of their text in common.
 """
 
 from __future__ import annotations
@@ -27,6 +31,11 @@ VALUES, TREES = 64, 12
 FIRST_LOOK, NEXT_LOOK = (12, 2), (150, 3)
 # Documents of similarity 0.8 agree in fewer than this share of values with a chance under 1 in 10,000.
 AGREE = 0.6
+# For pairs that share a rare shingle: the chance is under 1 in 10 billion.
+AGREE_LEAST = 0.4
+# Shingles are called frequent by a sample of one document in so many, and up to so many of them are known.
+# This orders them for the exact search; it changes the work, not the result.
+SAMPLE, FREQUENT = 16, 1 << 18
 
 
 def shingle_sets(words: Words, n: int) -> Iterator[np.ndarray]:
@@ -37,17 +46,46 @@ def shingle_sets(words: Words, n: int) -> Iterator[np.ndarray]:
         yield np.unique(grams[a:b - n + 1] if b - a >= n else gram_hashes(hashes[a:b], b - a) if b > a else hashes[:0])
 
 
-def sketcher(n: int):
-    """A ``mapInArrow`` function: (doc_id, text) to the set's size, digest and signature."""
+def frequent_shingles(docs: DataFrame, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted hashes of shingles that many documents have, and how many of the sampled ones do."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, _, data, offsets in slices(batch.column("text")):
+                found, count = np.unique(np.concatenate([np.zeros(0, np.uint64), *shingle_sets(split(lower_ascii(data), offsets), n)]),
+                                         return_counts=True)
+                yield pa.record_batch([pa.array(found.view(np.int64)), pa.array(count.astype(np.int64))], names=["shingle", "n"])
+
+    sample = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(SAMPLE)) == 0).select("text")
+    counts = sample.mapInArrow(run, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n")).where("n > 1")
+    found = counts.orderBy(F.desc("n"), "shingle").limit(FREQUENT).toArrow()
+    shingles = found.column("shingle").to_numpy().view(np.uint64)
+    order = np.argsort(shingles)
+    return shingles[order], found.column("n").to_numpy()[order]
+
+
+def rarest(shingles: np.ndarray, frequent: tuple[np.ndarray, np.ndarray], percent: int) -> np.ndarray:
+    """The first of the sorted ``shingles``, rare ones before frequent ones: any set similar to ``percent`` has one of them."""
+    known, count = frequent
+    rank = np.zeros(len(shingles), np.int64)
+    if len(known):
+        at = np.minimum(np.searchsorted(known, shingles), len(known) - 1)
+        rank = np.where(known[at] == shingles, count[at], 0)
+    return shingles[np.argsort(rank, kind="stable")[:len(shingles) + 1 + -percent * len(shingles) // 100]].view(np.int64)
+
+
+def sketcher(n: int, frequent: tuple[np.ndarray, np.ndarray], percent: int):
+    """A ``mapInArrow`` function: (doc_id, text) to the set's size, digest, signature and ``rarest`` shingles."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         factors = np.random.RandomState(7).randint(1, 1 << 62, VALUES).astype(np.uint64) * np.uint64(2) + np.uint64(1)
         for batch in batches:
-            sizes, digests, signatures = [], [], []
+            sizes, digests, signatures, rare = [], [], [], []
             for _, _, data, offsets in slices(batch.column("text")):
                 sets = list(shingle_sets(split(lower_ascii(data), offsets), n))
                 sizes += [len(s) for s in sets]
                 digests += [blake2b(s.tobytes(), digest_size=16).digest() for s in sets]
+                rare += [rarest(s, frequent, percent) if len(s) else None for s in sets]
                 full = [s for s in sets if len(s)]
                 joined = np.concatenate(full) if full else np.zeros(0, np.uint64)
                 first = np.cumsum([0, *map(len, full)])[:-1]
@@ -56,7 +94,8 @@ def sketcher(n: int):
                 kept = iter(((low * factors[0]) >> np.uint64(48)).astype(">u2"))
                 signatures += [next(kept).tobytes() if len(s) else None for s in sets]
             yield pa.record_batch([batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()),
-                                   pa.array(signatures, pa.binary())], names=["doc_id", "n_shingles", "digest", "signature"])
+                                   pa.array(signatures, pa.binary()), pa.array(rare, pa.list_(pa.int64()))],
+                                  names=["doc_id", "n_shingles", "digest", "signature", "rarest"])
 
     return run
 
@@ -129,6 +168,36 @@ def candidates(sketches: DataFrame, scratch: Scratch, name: str, near: int, best
     return scratch.keep(f"{name}-pairs", found.where("key is null").unionByName(across).groupBy("a", "b").agg(F.max("agree").alias("agree")))
 
 
+def still_apart(docs: DataFrame, scratch: Scratch, percent: int) -> DataFrame:
+    """All pairs ``a`` < ``b`` of different parts that can be similar to ``percent``.
+
+    ``docs``: ``doc_id``, ``part``, ``n_shingles``, ``signature`` and
+    ``rarest``. Up to the first shingle that two sets share, in the order of
+    ``rarest``, each has only shingles that the other lacks; what is left of
+    both must suffice.
+    """
+    rows = docs.select("doc_id", "part", "n_shingles", F.posexplode("rarest").alias("place", "shingle")) \
+        .select("shingle", "doc_id", "part", "n_shingles", (F.col("n_shingles") - F.col("place")).alias("rest"))
+    shared = rows.groupBy("shingle").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high").select("shingle")
+    rows = scratch.keep("shared-shingles", rows.join(shared, "shingle"))
+    # One of each pair is outside the shingle's largest part, whose members so never meet each other.
+    largest = rows.groupBy("shingle", "part").count().groupBy("shingle").agg(F.max_by("part", F.struct("count", "part")).alias("largest"))
+    few = rows.join(largest, "shingle").where("part <> largest").select(
+        "shingle", *[F.col(c).alias(f"{c}_") for c in ("doc_id", "part", "n_shingles", "rest")])
+    enough = (100 + percent) * F.least("rest", "rest_") >= percent * (F.col("n_shingles") + F.col("n_shingles_"))
+    pairs = few.join(rows, "shingle").where((F.col("part") != F.col("part_")) & enough) \
+        .select(F.least("doc_id", "doc_id_").alias("a"), F.greatest("doc_id", "doc_id_").alias("b")).distinct()
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            x, y = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint16).reshape(-1, VALUES) for c in ("x", "y"))
+            yield batch.select(["a", "b"]).filter(pa.array((x == y).mean(1) >= AGREE_LEAST))
+
+    both = (pairs.join(docs.select(F.col("doc_id").alias("a"), F.col("signature").alias("x")), "a")
+            .join(docs.select(F.col("doc_id").alias("b"), F.col("signature").alias("y")), "b"))
+    return scratch.keep("apart-pairs", both.mapInArrow(run, "a long, b long"))
+
+
 def linked(pairs: DataFrame, texts: DataFrame, n: int, percent: int) -> DataFrame:
     """The ``pairs`` whose full shingle sets have a similarity of ``percent`` or more."""
 
@@ -161,11 +230,13 @@ def near_duplicates(docs: DataFrame, scratch: Scratch, shingle_words: int = 5, p
     """
     ids = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     sketches = scratch.keep("sketches", ids.mapInArrow(
-        sketcher(shingle_words), "doc_id long, n_shingles long, digest binary, signature binary"))
+        sketcher(shingle_words, frequent_shingles(ids, shingle_words), percent),
+        "doc_id long, n_shingles long, digest binary, signature binary, rarest array<long>"))
     # Equal sets are one node from here on, however many documents have them.
     full = sketches.where("n_shingles > 0 and doc_id is not null")
     nodes = scratch.keep("nodes", full.groupBy("digest").agg(F.min("doc_id").alias("node")))
-    chosen = full.join(nodes.select(F.col("node").alias("doc_id"), "digest"), ["doc_id", "digest"], "left_semi").dropDuplicates(["doc_id"])
+    chosen = scratch.keep("chosen", full.join(
+        nodes.select(F.col("node").alias("doc_id"), "digest"), ["doc_id", "digest"], "left_semi").dropDuplicates(["doc_id"]))
     pairs = candidates(chosen.withColumn("part", F.col("doc_id")), scratch, "first", *FIRST_LOOK)
 
     involved = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
@@ -178,6 +249,13 @@ def near_duplicates(docs: DataFrame, scratch: Scratch, shingle_words: int = 5, p
         .select("doc_id", "signature", F.coalesce("component", "doc_id").alias("part"))
     links = links.unionByName(scratch.keep("next-links", linked(
         candidates(near, scratch, "next", *NEXT_LOOK), texts, shingle_words, percent)))
+    parts = connected_components(links, scratch, "near")
+    # What is left out by then is found exactly.
+    apart = still_apart(chosen.join(parts, F.col("doc_id") == F.col("node"), "left")
+                        .withColumn("part", F.coalesce("component", "doc_id")), scratch, percent)
+    wanted = apart.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    texts = scratch.keep("apart-texts", ids.join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
+    links = links.unionByName(linked(apart, texts, shingle_words, percent))
     parts = connected_components(links, scratch, "all")
 
     component = nodes.join(parts, "node", "left").select("digest", F.coalesce("component", "node").alias("component_id"))

@@ -97,6 +97,30 @@ def test_near_duplicates(docs, texts, work, n, percent):
     assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in got.collect()} == near_groups(texts, n, percent)
 
 
+def test_near_duplicates_in_a_crowd_of_form_letters(spark, work):
+    """Letters of which any two agree to over 70%, some with a nearer copy."""
+    rng, rows = random.Random(5), []
+    for k in range(0, 1200, 2):
+        words = [f"w{j}" for j in range(600)]
+        for i in (k, k + 1):
+            for at in rng.sample(range(120), 9):
+                words[at * 5] = f"own{i}x{at}"
+            if i == k or k % 6 == 0:
+                rows.append((i, " ".join(words)))
+    shingles = [{tuple(words[j:j + 5]) for j in range(len(words) - 4)} for words in (text.split() for _, text in rows)]
+    number = {s: k for k, s in enumerate(set().union(*shingles))}
+    has = np.zeros((len(rows), len(number)), np.float32)
+    for k, own in enumerate(shingles):
+        has[k, [number[s] for s in own]] = 1
+    common, size = has @ has.T, has.sum(1)
+    part = np.arange(len(rows))
+    for a, b in np.argwhere(100 * common >= 80 * (size[:, None] + size - common)):
+        part[part == max(part[a], part[b])] = min(part[a], part[b])
+    assert 100 < len(set(part)) < len(rows) - 100
+    got = near_dedup.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), work)
+    assert {r.doc_id: r.component_id for r in got.collect()} == {i: rows[p][0] for (i, _), p in zip(rows, part)}
+
+
 def test_components_of_a_chain_a_star_and_a_circle(spark, work):
     edges = [(k, k + 1) for k in range(30)] + [(100, 100 + k) for k in range(1, 40)] + [(205, 201), (201, 203), (203, 205), (7, 7)]
     got = components.connected_components(spark.createDataFrame(edges, "a long, b long"), work, "c")
