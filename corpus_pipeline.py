@@ -14,7 +14,7 @@ from talentlake.llm.fuzzy_lines import remove_repeated_lines
 from talentlake.llm.near_dedup import near_duplicates
 from talentlake.llm.quality_rules import judge
 from talentlake.llm.scratch import Scratch
-from talentlake.llm.source_mix import taken_words
+from talentlake.llm.source_mix import mixed_texts
 
 
 def drop_poor_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -45,9 +45,8 @@ def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents in the mix of all sources, with the words ``taken`` of each; up to three times its size."""
-    taken = taken_words(docs, Scratch(spark, "source-mix")).where("taken > 0").select("doc_id", "size", "target", "taken")
-    return docs.join(taken, "doc_id")
+    """The mix of all sources: by ``slot``, the pieces of documents that stand there, repeated as the mix repeats them."""
+    return mixed_texts(docs, Scratch(spark, "source-mix")).withColumn("n_chars", F.length("text").cast("long"))
 
 
 STAGES = [

@@ -10,10 +10,17 @@ to its share.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from .scratch import Scratch
+from .words import slices, split
 
 BLOCK_WORDS = 1024
 MAX_EPOCHS = 3
@@ -96,19 +103,20 @@ def slots(sources: DataFrame, count: int, block_words: int) -> DataFrame:
 
 
 def mix_sources(docs: DataFrame, scratch: Scratch, weights: tuple[float, ...] = WEIGHTS,
-                max_epochs: int = MAX_EPOCHS, block_words: int = BLOCK_WORDS, seed: int = 17) -> tuple[DataFrame, DataFrame]:
+                max_epochs: int = MAX_EPOCHS, block_words: int = BLOCK_WORDS, seed: int = 17,
+                carried: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame]:
     """Mix the sources of ``docs`` (``doc_id``, ``text``, ``source``; other columns are ignored).
 
     Sources in order of their names, NULL last, take ``weights`` in turn. The
     first result has a row per document: ``doc_id``, ``size`` in words,
-    ``source_size``, ``target`` and ``row`` (its place in the shuffled
-    stream). The second is the mix: ``slot``, ``row``, ``source_no``, and the
+    ``source_size``, ``target``, ``row`` (its place in the shuffled stream)
+    and the columns ``carried`` from ``docs``. The second is the mix: ``slot``, ``row``, ``source_no``, and the
     words ``begin`` to before ``end`` of the document to take there. Documents
     without words have no part in it. An empty table gives empty results.
     Repeated rows count as documents of their own.
     """
     sized = scratch.keep("sizes", docs.select(
-        "doc_id", "source", F.regexp_count("text", F.lit(WORD)).cast("long").alias("size"))
+        "doc_id", "source", *carried, F.regexp_count("text", F.lit(WORD)).cast("long").alias("size"))
         .withColumn("size", F.coalesce("size", F.lit(0).cast("long"))))
     sources = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
     sources = sources.withColumn("source_no", F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())) - 1)
@@ -133,7 +141,7 @@ def mix_sources(docs: DataFrame, scratch: Scratch, weights: tuple[float, ...] =
            .where(F.col("stop") > F.col("from"))
            .select("slot", "source_no", F.col("begin").alias("row"), "doc_id",
                    (F.col("from") - F.col("begin")).alias("begin"), (F.col("stop") - F.col("begin")).alias("end")))
-    return streams.select("doc_id", "source_no", "size", "source_size", "target", F.col("begin").alias("row")), mix
+    return streams.select("doc_id", "source_no", "size", "source_size", "target", F.col("begin").alias("row"), *carried), mix
 
 
 def taken_words(docs: DataFrame, scratch: Scratch, **settings) -> DataFrame:
@@ -146,6 +154,38 @@ def taken_words(docs: DataFrame, scratch: Scratch, **settings) -> DataFrame:
             .select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0).cast("long")).alias("taken")))
 
 
+def mixed_texts(docs: DataFrame, scratch: Scratch, **settings) -> DataFrame:
+    """The mix itself: a row for each slot and piece of a document in it.
+
+    ``slot``, ``source_no``, ``row``, ``begin`` and ``end`` are as in the mix;
+    the columns of ``docs`` follow, with only these words in ``text``. In order
+    of ``slot``, then ``row`` and ``begin``, the texts have each source at its
+    share all along.
+    """
+    # A number of its own tells each row from others with the same doc_id or none.
+    numbered = scratch.keep("numbered", docs.withColumn("_id", F.monotonically_increasing_id()))
+    rows, mix = mix_sources(numbered, scratch, carried=("_id",), **settings)
+    places = ["slot", "source_no", "row", "begin", "end"]
+    # A document's pieces are cut together, so that its text is sent and split once.
+    pieces = (mix.join(rows.where("size > 0").select("source_no", "row", "_id"), ["source_no", "row"])
+              .groupBy("_id").agg(F.collect_list(F.struct(*[F.col(c).cast("long") for c in places])).alias("_pieces")))
+    others = [c for c in docs.columns if c != "text"]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, end, data, offsets in slices(batch.column("text")):
+                words, own = split(data, offsets), batch.column("_pieces").slice(first, end - first)
+                row = np.repeat(np.arange(end - first), pc.list_value_length(own).to_numpy(zero_copy_only=False))
+                at = own.flatten().flatten()
+                texts = [words.row_text(r, a, b).decode() for r, a, b in zip(row.tolist(), at[3].to_pylist(), at[4].to_pylist())]
+                yield pa.record_batch([*at, *(batch.column(c).take(pa.array(row + first)) for c in others), pa.array(texts, pa.string())],
+                                      names=[*places, *others, "text"])
+
+    schema = StructType.fromDDL(", ".join(f"{c} long" for c in places))
+    schema = StructType([*schema.fields, *docs.select(*others, "text").schema.fields])
+    return numbered.join(pieces, "_id").select(*docs.columns, "_pieces").mapInArrow(run, schema).select(*places, *docs.columns)
+
+
 def document_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Words that a 5 : 2 : 1 mix of all sources takes from each document."""
     return taken_words(spark.read.parquet(f"{sf_dir}/documents.parquet"), Scratch(spark, "source-mix"))

@@ -12,6 +12,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from talentlake.llm import (
     boosted_trees, chat_format, components, decontaminate, fuzzy_lines, license_scan, near_dedup, quality_classifier,
     quality_rules, source_mix, substring_dedup, token_counts)
@@ -182,6 +183,19 @@ def test_mix_interleaves_sources(spark, work):
     assert all(abs(order[k:k + 16].count(0) - 12) <= 2 for k in range(len(order) - 16))
 
 
+def test_last_stage_puts_out_the_mix(spark):
+    rows = [(None if k % 7 == 0 else k // 2, " ".join(f"{k}.{j}" for j in range(900)), "abc"[k % 3], 1) for k in range(60)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, source string, n_chars long")
+    got = corpus_pipeline.mix(spark, table, "").collect()
+    texts = {text.split()[0].split(".")[0]: (i, text.split(), source) for i, text, source, _ in rows}
+    words = Counter()
+    for r in got:
+        i, whole, source = texts[r.text.split(".")[0]]
+        assert (r.doc_id, r.source, r.text.split(), r.n_chars) == (i, source, whole[r.begin:r.end], len(r.text))
+        words[source] += r.end - r.begin
+    assert all(abs(words[s] - 60 * 900 * w / 8) <= 1 for s, w in zip("abc", (5, 2, 1)))
+
+
 def test_leaks_with_other_values(spark):
     item = "A train leaves Boston at 12 km per hour and after 12 hours reaches a town where Alice waits with 7 red apples for him"
     other = item.replace("12", "45").replace("Boston", "Denver").replace("7", "9").replace("Alice", "Clara")
