@@ -1,9 +1,9 @@
 """Phrases whose words stand together more often than chance would have it.
 
 Phrases of up to five words are counted per language. A phrase is frequent
-only if all its words and pairs of words are, so words are counted first, then
-pairs of frequent words, then all phrases made of frequent pairs. What is
-frequent reaches the next pass as a bitmap of hashes: it has a fixed size, and
+only if all its words and shorter phrases are, so words are counted first, then
+pairs of frequent words, then triples of frequent pairs, then all phrases made
+of frequent triples. What is frequent reaches the next pass as a bitmap of hashes: it has a fixed size, and
 lets too much through rather than too little.
 
 The counts are then kept as two sorted streams, one by the words from the
@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from hashlib import blake2b
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +29,9 @@ from .words import BASE, Words, gram_hashes, lower_ascii, mixed, slices, split,
 FILTER_BITS = 27
 # One piece of an aggregated bitmap has so many bits.
 PIECE_BITS = 1 << 15
-# Counts held in a task before they are handed on.
+# Pairs and triples are told apart by so many bits of their hashes. Where two are taken for one, both are counted again.
+KEY_BITS = 40
+# Pairs or triples held in a task before their counts are handed on.
 HELD = 1 << 21
 
 
@@ -79,8 +82,22 @@ def word_tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                pa.array(found.view(np.int64)), pa.array(count)], names=["lang", "key", "n"])
 
 
-def pair_tally(frequent):
-    """A ``mapInArrow`` function: (lang, text) to counts of pairs of frequent words, by hash."""
+def frequent_places(keys: np.ndarray, piece: np.ndarray, frequent: list) -> Iterator[np.ndarray]:
+    """For one word, two words and so on: whether all words and shorter phrases from each place on pass the bitmaps ``frequent``.
+
+    The last bitmap also holds for longer phrases, whose parts of its length must pass.
+    """
+    good = np.ones(len(keys), bool)
+    for n in range(1, len(keys) + 1):
+        if n > 1:
+            good = good[:-1] & good[1:] & inside(piece, n)
+        if n <= len(frequent):
+            good &= passes(frequent[n - 1].value, gram_hashes(keys, n) if n > 1 else keys)
+        yield good
+
+
+def next_tally(n: int, frequent: list):
+    """A ``mapInArrow`` function: (lang, text) to counts of ``n`` words in a row whose parts are ``frequent``, by hash."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def tallied():
@@ -89,10 +106,12 @@ def pair_tally(frequent):
 
         held, size = [np.zeros(0, np.uint64)], 0
         for _, _, _, piece, keys in read_slices(batches):
-            good = passes(frequent.value, keys)
-            pairs = gram_hashes(keys, 2)[inside(piece, 2) & good[:-1] & good[1:]] if len(keys) > 1 else keys[:0]
-            held.append(pairs)
-            size += len(pairs)
+            if len(keys) < n:
+                continue
+            *_, shorter = islice(frequent_places(keys, piece, frequent), n - 1)
+            found = gram_hashes(keys, n)[shorter[:-1] & shorter[1:] & inside(piece, n)] & np.uint64((1 << KEY_BITS) - 1)
+            held.append(found)
+            size += len(found)
             if size >= HELD:
                 yield tallied()
                 held, size = [np.zeros(0, np.uint64)], 0
@@ -116,19 +135,15 @@ def texts_of(words: Words, first: np.ndarray, n: int) -> pa.Array:
     return pa.LargeStringArray.from_buffers(len(first), pa.py_buffer(offsets.tobytes()), pa.py_buffer(data[keep].tobytes())).cast(pa.string())
 
 
-def phrase_tally(frequent, frequent_pairs, most_words: int):
-    """A ``mapInArrow`` function: (lang, text) to counts of frequent words and of phrases of frequent pairs."""
+def phrase_tally(frequent: list, most_words: int):
+    """A ``mapInArrow`` function: (lang, text) to counts of the words and phrases whose parts are all ``frequent``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for langs, lang, words, piece, keys in read_slices(batches):
-            good = passes(frequent.value, keys)
-            pairs = passes(frequent_pairs.value, gram_hashes(keys, 2)) & good[:-1] & good[1:] if len(keys) > 1 else good[:0]
-            for n in range(1, min(most_words, len(keys)) + 1):
-                if n > 1:
-                    good = good[:-1] & pairs[n - 2:] & inside(piece, n)
+            for n, good in enumerate(islice(frequent_places(keys, piece, frequent), most_words), 1):
                 place = np.flatnonzero(good)
                 if not len(place):
-                    continue
+                    break
                 _, first, count = np.unique(gram_hashes(keys, n)[place], return_index=True, return_counts=True)
                 first = place[first]
                 yield pa.record_batch([pa.DictionaryArray.from_arrays(pa.array(lang[first], pa.int32()), langs).cast(pa.string()),
@@ -155,9 +170,12 @@ def count_phrases(docs: DataFrame, scratch: Scratch, least: int, most_words: int
     spark = docs.sparkSession
     texts = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), "text")
     words = scratch.keep("words", texts.mapInArrow(word_tally, "lang string, key long, n long").groupBy("lang", "key").agg(F.sum("n").alias("n")))
-    frequent = bitmap(spark, words, least)
-    pairs = texts.mapInArrow(pair_tally(frequent), "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
-    counted = texts.mapInArrow(phrase_tally(frequent, bitmap(spark, pairs, least), most_words), "lang string, phrase string, n long")
+    frequent = [bitmap(spark, words, least)]
+    for n in range(2, min(most_words, 3) + 1):
+        # Tasks hand on sorted counts; dealt out as they are, these need less room than after another aggregation.
+        counts = texts.mapInArrow(next_tally(n, list(frequent)), "key long, n long").repartition("key")
+        frequent.append(bitmap(spark, counts.groupBy("key").agg(F.sum("n").alias("n")), least))
+    counted = texts.mapInArrow(phrase_tally(frequent, most_words), "lang string, phrase string, n long")
     phrases = scratch.keep("phrases", counted.groupBy("lang", "phrase").agg(F.sum("n").alias("n")).where(F.col("n") >= least))
     return phrases, words.groupBy("lang").agg(F.sum("n").alias("n"))
 
