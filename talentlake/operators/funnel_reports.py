@@ -11,7 +11,7 @@ exact without shipping candidates through a join.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.cleaning import null_token_to_null
@@ -125,6 +125,31 @@ def opening_fill_rate(job_description: DataFrame, applyfor: DataFrame) -> DataFr
                       .alias("fill_rate"))
 
 
+def stage_conversion_by_opening(applyfor: DataFrame) -> DataFrame:
+    """Per opening and stage: distinct candidates who entered it, and the share who later entered each other stage.
+
+    A candidate's rows of one opening shrink to the first and last entry of
+    each stage; pairs of stages come from that short list, so the log is never
+    joined with itself.
+    """
+    known = applyfor.where("candidate_id is not null and stage_in_name is not null and stage_in_time is not null")
+    spans = (known.groupBy("opening_id", "candidate_id", "stage_in_name")
+             .agg(F.min("stage_in_time").alias("first"), F.max("stage_in_time").alias("last"))
+             .groupBy("opening_id", "candidate_id").agg(F.collect_list(F.struct("stage_in_name", "first", "last")).alias("stages")))
+    entered = spans.select("opening_id", "stages", F.explode("stages").alias("s"))
+    later = F.filter("stages", lambda x: (x.last > F.col("s.first")) & (x.stage_in_name != F.col("s.stage_in_name")))
+    # The NULL entry counts those who entered the stage at all.
+    moves = entered.select("opening_id", F.col("s.stage_in_name").alias("stage_in_name"), F.explode(F.array_append(
+        F.transform(later, lambda x: x.stage_in_name), F.lit(None).cast("string"))).alias("later_stage_name"))
+    counts = moves.groupBy("opening_id", "stage_in_name", "later_stage_name").agg(F.count(F.lit(1)).alias("n"))
+    stage = Window.partitionBy("opening_id", "stage_in_name")
+    all_of = F.max(F.when(F.col("later_stage_name").isNull(), F.col("n"))).over(stage)
+    rows = counts.select("*", all_of.alias("entered"), F.count(F.lit(1)).over(stage).alias("rows"))
+    moved = F.when(F.col("later_stage_name").isNull(), F.lit(0)).otherwise(F.col("n"))
+    return (rows.where(F.col("later_stage_name").isNotNull() | (F.col("rows") == 1))
+            .select("opening_id", "stage_in_name", "later_stage_name", "entered", moved.alias("moved_on"), (moved / F.col("entered")).alias("share")))
+
+
 def offer_to_hire(applyfor: DataFrame) -> DataFrame:
     """Per opening: candidates with an 'Offered' entry and how many of them
     have a 'Hired' entry at or after their earliest offer."""
@@ -186,6 +211,10 @@ def opening_fill_rate_job(spark, source_dir):
                              read_table(spark, source_dir, "applyfor"))
 
 
+def stage_conversion_by_opening_job(spark, source_dir):
+    return stage_conversion_by_opening(read_table(spark, source_dir, "applyfor"))
+
+
 def offer_to_hire_job(spark, source_dir):
     return offer_to_hire(read_table(spark, source_dir, "applyfor"))
 
@@ -293,3 +322,17 @@ SELECT opening_id, COUNT(*) AS offered,
 FROM per_candidate WHERE first_offer IS NOT NULL
 GROUP BY opening_id
 """
+
+STAGE_CONVERSION_BY_OPENING_SQL = """
+WITH known AS (
+    SELECT DISTINCT opening_id, candidate_id, stage_in_name, stage_in_time FROM applyfor
+    WHERE candidate_id IS NOT NULL AND stage_in_name IS NOT NULL AND stage_in_time IS NOT NULL),
+firsts AS (SELECT opening_id, candidate_id, stage_in_name, min(stage_in_time) AS first FROM known GROUP BY ALL),
+entries AS (SELECT opening_id, stage_in_name, count(*) AS entered FROM firsts GROUP BY ALL),
+moves AS (
+    SELECT f.opening_id, f.stage_in_name, k.stage_in_name AS later_stage_name, count(DISTINCT candidate_id) AS moved_on
+    FROM firsts f JOIN known k USING (opening_id, candidate_id)
+    WHERE k.stage_in_time > f.first AND k.stage_in_name <> f.stage_in_name GROUP BY ALL)
+SELECT opening_id, stage_in_name, later_stage_name, entered, coalesce(moved_on, 0) AS moved_on, coalesce(moved_on, 0) / entered AS share
+FROM entries LEFT JOIN moves USING (opening_id, stage_in_name)
+"""

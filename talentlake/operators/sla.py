@@ -52,6 +52,17 @@ def sla_by_department(applyfor: DataFrame, job_description: DataFrame,
     return with_department_name(per_dept, department)
 
 
+# The stages that wait for a recruiter.
+RECRUITER_STAGES = ("Applied", "Screening")
+
+
+def recruiter_response_sla(applyfor: DataFrame, person_in_charge: DataFrame) -> DataFrame:
+    """Per recruiter: transitions out of the stages a recruiter acts on, and how many were on time."""
+    responses = fact_candidate_log(applyfor).where(F.col("stage_in_name").isin(*RECRUITER_STAGES))
+    per_recruiter = _sum_over_links(transitions_per_opening(responses), recruiter_links(person_in_charge), "employee_code")
+    return per_recruiter.withColumnRenamed("transitions", "responses")
+
+
 def top_ranked(df: DataFrame, order, n: int, columns: list[str]) -> DataFrame:
     """First ``n`` rows by ``order`` with a 1-based ``rank``.
 
@@ -118,6 +129,11 @@ def sla_by_recruiter_job(spark, source_dir):
                             read_table(spark, source_dir, "person_in_charge"))
 
 
+def recruiter_response_sla_job(spark, source_dir):
+    return recruiter_response_sla(read_table(spark, source_dir, "applyfor"),
+                                  read_table(spark, source_dir, "person_in_charge"))
+
+
 def sla_by_department_job(spark, source_dir):
     return sla_by_department(read_table(spark, source_dir, "applyfor"),
                              read_table(spark, source_dir, "job_description"),
@@ -204,3 +220,13 @@ SELECT stage_in_name, stage_out_name, COUNT(*) AS transitions,
        COUNT(*) FILTER (WHERE check_sla_on_time) AS on_time
 FROM log GROUP BY stage_in_name, stage_out_name
 """
+
+RECRUITER_RESPONSE_SLA_SQL = f"""
+WITH answered AS (
+    SELECT * FROM ({FACT_CANDIDATE_LOG_SQL})
+    WHERE stage_in_name IN ('Applied', 'Screening') AND stage_in_time IS NOT NULL AND stage_out_time IS NOT NULL)
+SELECT employee_code, count(*) AS responses, count(*) FILTER (WHERE check_sla_on_time) AS on_time,
+       count(*) FILTER (WHERE check_sla_on_time) / count(*) AS on_time_share
+FROM (SELECT DISTINCT employee_code, opening_id FROM person_in_charge) JOIN answered USING (opening_id)
+GROUP BY employee_code
+"""

@@ -31,6 +31,38 @@ def top_query_users(query_log: DataFrame, n: int = 10) -> DataFrame:
     return top_ranked(per_user, order, n, ["username", "queries"])
 
 
+# Quoted text or a comment, whichever opens first; one that never closes goes on to the end.
+QUOTES_AND_COMMENTS = r"(')[^']*+(?:'|\z)|--[^\n]*+|/\*(?s:.*?)(?:\*/|\z)"
+# Words may hold letters of any script; names of tables don't.
+TABLE_READ = r"(?i)(?<![\p{L}\p{N}_])(?:from|join)\s++([a-z0-9_]++\.[a-z0-9_]++)(?![\p{L}\p{N}])"
+
+
+def tables_read(query_text: str):
+    """Distinct ``schema.table`` names that follow FROM or JOIN in SQL text, in lower case.
+
+    Comments become a blank. Of quoted text the opening quote stays, so that
+    no name after it seems to follow the word before it.
+    """
+    code = F.regexp_replace(query_text, QUOTES_AND_COMMENTS, "$1 ")
+    return F.array_distinct(F.transform(F.regexp_extract_all(code, F.lit(TABLE_READ), 1), F.lower))
+
+
+def warehouse_table_usage(query_log: DataFrame) -> DataFrame:
+    """Per table that logged SQL reads: queries, distinct users and the latest time.
+
+    Rows are reduced per table and user before anything is shuffled.
+    """
+    reads = query_log.select("username", parse_timestamp("query_time", "query_time").alias("t"),
+                             F.explode(tables_read("query_text")).alias("table_name"))
+    per_user = reads.groupBy("table_name", "username").agg(F.count(F.lit(1)).alias("n"), F.max("t").alias("t"))
+    return per_user.groupBy("table_name").agg(
+        F.sum("n").alias("queries"), F.count("username").alias("users"), F.max("t").alias("last_used"))
+
+
+def warehouse_table_usage_job(spark, source_dir):
+    return warehouse_table_usage(read_table(spark, source_dir, "query_log"))
+
+
 def query_usage_hourly_job(spark, source_dir):
     return query_usage_hourly(read_table(spark, source_dir, "query_log"))
 
@@ -57,3 +89,15 @@ FROM query_log GROUP BY username
 ORDER BY queries DESC, username ASC
 LIMIT 10
 """
+
+WAREHOUSE_TABLE_USAGE_SQL = r"""
+WITH code AS (
+    SELECT query_id, username, CASE WHEN query_time NOT IN ('', 'nan', 'None') THEN CAST(query_time AS TIMESTAMP) END AS t,
+           regexp_replace(query_text, '('')[^'']*(''|$)|--[^\n]*|/\*.*?(\*/|$)', '\1 ', 'gs') AS text
+    FROM query_log),
+reads AS (
+    SELECT query_id, username, t, lower(unnest(regexp_extract_all(text, '(?i)\b(from|join)\s+(\w+\.\w+)', 2))) AS table_name
+    FROM code)
+SELECT table_name, count(DISTINCT query_id) AS queries, count(DISTINCT username) AS users, max(t) AS last_used
+FROM reads GROUP BY table_name
+"""

@@ -13,6 +13,7 @@ from __future__ import annotations
 import json
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,8 +29,9 @@ from ..sinks.lake import Lake
 from ..sinks.writers import (align_by_name, append_by_name, ensure_database, ensure_partitioned_table,
                              export_encoding, overwrite_partition, replace_table, staging_encoding,
                              write_snapshot)
+from ..sources.catalog import list_tables, read_catalog_table
 from ..sources.snapshots import MANIFEST_SCHEMA, days_of, latest_days, read_snapshot
-from ..sources.tables import APPEND_TABLES, SOURCE_TABLES, read_table, read_tables
+from ..sources.tables import APPEND_TABLES, SOURCE_TABLES, read_source_schema, read_table, read_tables
 
 STAGE_REPORT = StructType([
     StructField("table_name", StringType(), False),
@@ -169,16 +171,17 @@ def raw_snapshot(spark: SparkSession, sources: dict[str, DataFrame], lake: Lake,
 
 
 def full_refresh(spark: SparkSession, sources: dict[str, DataFrame], lake: Lake,
-                 ctx: RunContext, snapshot_first: bool = False) -> DataFrame:
+                 ctx: RunContext, snapshot_first: bool = True, batch_id: str | None = None) -> DataFrame:
     """Rebuild the seven warehouse tables from one read of the sources.
 
-    With ``snapshot_first`` the sources are first copied once to the lake
-    (for sources that change while the run reads them); immutable files need
-    no copy. Null tokens are removed from every text column after the models
+    The sources are first copied once to the lake, so that all models see the
+    same rows and a source is read once; ``snapshot_first=False`` lets each
+    model scan the sources itself, which suits files that never change. Null tokens are removed from every text column after the models
     are built. Each table is replaced whole, then exported for ``ctx.day``
     from the table just written, so no model is computed twice. Tables that
     the appends extend are partitioned by ``batch_id``; the rows of the
-    refresh are batch ``refresh-<day>``. Exports leave that column out.
+    refresh are batch ``batch_id``, or ``refresh-<day>``. Exports leave that
+    column out.
     """
     require_valid_sources(sources)
     if snapshot_first:
@@ -189,7 +192,7 @@ def full_refresh(spark: SparkSession, sources: dict[str, DataFrame], lake: Lake,
     def refresh(name: str):
         df, partition_by = models[name], None
         if name in APPEND_TARGETS:
-            df, partition_by = df.withColumn(BATCH, F.lit(f"refresh-{ctx.day}")), [BATCH]
+            df, partition_by = df.withColumn(BATCH, F.lit(batch_id or f"refresh-{ctx.day}")), [BATCH]
         path = lake.table_dir(lake.dwh_db, name)
         rows = replace_table(df, lake.dwh_db, name, path, partition_by)
         written = spark.read.schema(df.schema).parquet(path).select(*models[name].columns)
@@ -230,23 +233,35 @@ def append_models(sources: dict[str, DataFrame], as_of: datetime) -> dict[str, D
     return {name: models[name] for name in APPEND_TARGETS}
 
 
-def models_to_append(spark: SparkSession, lake: Lake, day: str, as_of: datetime,
+def temp_sources(spark: SparkSession, lake: Lake,
+                 names: tuple[str, ...] = APPEND_TABLES) -> dict[str, DataFrame]:
+    """The temp layer's copies of the source tables, as ``snapshot_to_temp`` left them."""
+    present = list_tables(spark, lake.tmp_db)
+    missing = [n for n in names if f"temp_{n}" not in present]
+    if missing:
+        raise FileNotFoundError(f"not in the temp layer: {', '.join(missing)}")
+    return {n: read_catalog_table(spark, lake.tmp_db, f"temp_{n}") for n in names}
+
+
+def models_to_append(spark: SparkSession, sources: dict[str, DataFrame], lake: Lake, as_of: datetime,
                      database: str) -> dict[str, DataFrame]:
-    """The append-path models of one staged day, with their targets in place.
+    """The append-path models of staged or temp tables, with their targets in place.
 
     Missing targets are created. All models are matched with their targets
     here, so a column that a target lacks fails the run before any write.
     """
     ensure_database(spark, database)
-    staged = staged_sources(spark, lake, day)
-    require_valid_sources(staged, tuple(staged))
-    models = append_models(staged, as_of)
-    for name, df in models.items():
-        ensure_partitioned_table(spark, df.schema, database, name, lake.table_dir(database, name), BATCH)
+    require_valid_sources(sources, tuple(sources))
+    models = append_models(sources, as_of)
+
+    def prepare(name: str):
+        ensure_partitioned_table(spark, models[name].schema, database, name, lake.table_dir(database, name), BATCH)
         target = spark.table(f"`{database}`.`{name}`")
         if BATCH not in target.columns:
             raise ValueError(f"{database}.{name} has no column {BATCH}; a full refresh creates it")
-        align_by_name(df, target.schema)
+        align_by_name(models[name], target.schema)
+
+    _parallel(models, prepare)
     return models
 
 
@@ -256,7 +271,7 @@ def append_snapshot(spark: SparkSession, lake: Lake, day: str, as_of: datetime)
     No de-duplication: each run adds all rows again, without a ``batch_id``.
     Missing targets are created; the query log is not touched.
     """
-    models = models_to_append(spark, lake, day, as_of, lake.dwh_db)
+    models = models_to_append(spark, staged_sources(spark, lake, day), lake, as_of, lake.dwh_db)
 
     def append(name: str):
         return (name, append_by_name(spark, models[name], lake.dwh_db, name,
@@ -265,13 +280,16 @@ def append_snapshot(spark: SparkSession, lake: Lake, day: str, as_of: datetime)
     return spark.createDataFrame(_parallel(models, append), APPEND_REPORT)
 
 
-def append_snapshot_replay_safe(spark: SparkSession, lake: Lake, day: str, as_of: datetime,
-                                batch_id: str, database: str | None = None) -> DataFrame:
-    """The append keyed by ``batch_id``: each target is partitioned by it and
-    only that partition is overwritten, so a retried or repeated batch
-    replaces its own rows, also by none, and leaves other batches alone."""
+def append_batch(spark: SparkSession, sources: dict[str, DataFrame], lake: Lake, as_of: datetime,
+                 batch_id: str, database: str | None = None) -> DataFrame:
+    """Append the models of ``sources`` as batch ``batch_id``.
+
+    Each target is partitioned by the batch and only that partition is
+    overwritten, so a retried or repeated batch replaces its own rows, also by
+    none, and leaves other batches alone.
+    """
     database = database or lake.dwh_db
-    models = models_to_append(spark, lake, day, as_of, database)
+    models = models_to_append(spark, sources, lake, as_of, database)
 
     def write(name: str):
         rows = overwrite_partition(spark, models[name], database, name, lake.table_dir(database, name),
@@ -281,6 +299,33 @@ def append_snapshot_replay_safe(spark: SparkSession, lake: Lake, day: str, as_of
     return spark.createDataFrame(_parallel(models, write), BATCH_REPORT)
 
 
+def append_snapshot_replay_safe(spark: SparkSession, lake: Lake, day: str, as_of: datetime,
+                                batch_id: str, database: str | None = None) -> DataFrame:
+    """``append_batch`` from the snapshots of one staged day."""
+    return append_batch(spark, staged_sources(spark, lake, day), lake, as_of, batch_id, database)
+
+
+def append_from_temp(spark: SparkSession, lake: Lake, as_of: datetime, batch_id: str) -> DataFrame:
+    """``append_batch`` from the temp layer alone, whatever is staged meanwhile."""
+    return append_batch(spark, temp_sources(spark, lake), lake, as_of, batch_id)
+
+
+def batch_counts(spark: SparkSession, lake: Lake, refresh_id: str, batch_ids: tuple[str, ...]) -> DataFrame:
+    """Rows that each batch has in each warehouse table now, 0 where none are left.
+
+    The refresh wrote all tables, the query log among them; the other batches
+    wrote the tables that appends extend.
+    """
+    expected = [(name, batch) for name in APPEND_TARGETS for batch in (refresh_id, *batch_ids)]
+    found = [spark.table(f"`{lake.dwh_db}`.`{name}`").groupBy(BATCH).agg(F.count(F.lit(1)).alias("row_count"))
+             .select(F.lit(name).alias("table_name"), BATCH, "row_count") for name in APPEND_TARGETS]
+    found.append(spark.table(f"`{lake.dwh_db}`.`query_log`").agg(F.count(F.lit(1)).alias("row_count"))
+                 .select(F.lit("query_log").alias("table_name"), F.lit(refresh_id).alias(BATCH), "row_count"))
+    batches = spark.createDataFrame([*expected, ("query_log", refresh_id)], f"table_name string, {BATCH} string")
+    return (batches.join(reduce(DataFrame.unionByName, found), ["table_name", BATCH], "left")
+            .select("table_name", BATCH, F.coalesce("row_count", F.lit(0)).alias("row_count")))
+
+
 def export_warehouse_snapshot(spark: SparkSession, applyfor: DataFrame, lake: Lake,
                               day: str) -> DataFrame:
     """Export the stage log for ``day`` and return the exported rows."""
@@ -292,7 +337,7 @@ def export_warehouse_snapshot(spark: SparkSession, applyfor: DataFrame, lake: La
 
 def stage_schema_job(spark: SparkSession, source_dir: str) -> DataFrame:
     ctx = RunContext.report()
-    return stage_schema(spark, read_tables(spark, source_dir), Lake.for_run(spark, "stage"), ctx.day)
+    return stage_schema(spark, read_source_schema(spark, source_dir), Lake.for_run(spark, "stage"), ctx.day)
 
 
 def load_ods_job(spark: SparkSession, source_dir: str) -> DataFrame:

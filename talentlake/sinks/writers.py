@@ -26,6 +26,12 @@ def table_exists(spark: SparkSession, database: str, table: str) -> bool:
     return spark.catalog.tableExists(f"{database}.{table}")
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there, on any storage that Spark reads."""
+    found = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark._jsc.hadoopConfiguration()).exists(found)
+
+
 def observed(df: DataFrame, name: str = "rows") -> tuple[DataFrame, Observation]:
     obs = Observation(name)
     return df.observe(obs, F.count(F.lit(1)).alias("rows")), obs
@@ -128,14 +134,12 @@ def ensure_partitioned_table(spark: SparkSession, schema: StructType, database:
     the columns of ``schema``, unless it exists. Data found at ``path`` is kept."""
     if table_exists(spark, database, table):
         return
-    # Makes the folder where it is missing, which the search for partitions needs.
-    empty = spark.createDataFrame([], schema).withColumn(partition_column, F.lit("").cast("string"))
-    empty.write.mode("append").partitionBy(partition_column).parquet(path)
     columns = ", ".join(f"{quoted(f.name)} {f.dataType.simpleString()}" for f in schema.fields)
     location = path.replace("\\", "\\\\").replace("'", "\\'")
     spark.sql(f"CREATE TABLE `{database}`.`{table}` ({columns}, {quoted(partition_column)} string) "
               f"USING parquet PARTITIONED BY ({quoted(partition_column)}) LOCATION '{location}'")
-    spark.sql(f"ALTER TABLE `{database}`.`{table}` RECOVER PARTITIONS")
+    if path_exists(spark, path):
+        spark.sql(f"ALTER TABLE `{database}`.`{table}` RECOVER PARTITIONS")
 
 
 def quoted(name: str) -> str:

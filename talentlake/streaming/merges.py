@@ -78,16 +78,16 @@ def scd2_history(snapshots: DataFrame, key: str, day_col: str, tracked: list[str
     For each key, a run of consecutive snapshots with equal tracked values is
     one version. ``valid_from`` is the run's first day; ``valid_to`` is the
     snapshot day after the run's last day (the day the value changed or the
-    key disappeared), NULL while the version is still current. Windows are
+    key disappeared), NULL while the version is still current. A key that a
+    snapshot repeats counts once, with its greatest row. Windows are
     per key and ordered by day, so work grows with keys times snapshots; the
     only unpartitioned window runs over the distinct snapshot days.
     """
     days = snapshots.select(day_col).distinct()
     next_day = days.select(day_col, F.lead(day_col).over(Window.orderBy(day_col))
                            .alias("_next_snapshot"))
-    rows = (snapshots.select(key, day_col, *tracked)
-            .withColumn("_sig", F.struct(*tracked))
-            .join(next_day, day_col))
+    once = snapshots.groupBy(key, day_col).agg(F.max(F.struct(*tracked)).alias("_sig"))
+    rows = once.select(key, day_col, "_sig.*", "_sig").join(next_day, day_col)
     w = Window.partitionBy(key).orderBy(day_col)
     starts = rows.select(
         "*",

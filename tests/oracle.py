@@ -15,7 +15,7 @@ from talentlake.sources.tables import SOURCE_TABLES
 def duckdb_rows(sql: str, source_dir: str) -> pd.DataFrame:
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
-    for name in SOURCE_TABLES:
+    for name in (*SOURCE_TABLES, "candidate_snapshots"):
         path = os.path.join(source_dir, f"{name}.parquet")
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
     return con.execute(sql).df()
