@@ -15,7 +15,7 @@ from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (BooleanType, IntegerType, LongType, StringType, StructField,
                                StructType)
@@ -30,6 +30,7 @@ from ..sinks.writers import (align_by_name, append_by_name, ensure_database, ens
                              export_encoding, overwrite_partition, replace_table, staging_encoding,
                              write_snapshot)
 from ..sources.catalog import list_tables, read_catalog_table
+from ..sources.jdbc import INFORMATION_SCHEMA_TABLES_SQL, jdbc_source_tables
 from ..sources.snapshots import MANIFEST_SCHEMA, days_of, latest_days, read_snapshot
 from ..sources.tables import APPEND_TABLES, SOURCE_TABLES, read_source_schema, read_table, read_tables
 
@@ -68,7 +69,7 @@ BATCH = "batch_id"
 MAX_CONCURRENT_WRITES = 4
 
 
-def _parallel(items, fn):
+def parallel(items, fn):
     """Run ``fn`` over ``items`` as concurrent Spark jobs; results in order."""
     items = list(items)
     if len(items) <= 1:
@@ -99,7 +100,7 @@ def stage_schema(spark: SparkSession, tables: dict[str, DataFrame], lake: Lake,
         rows = write_snapshot(staging_encoding(df), lake.snapshot_dir(name, day))
         return (name, int(day), rows, False)
 
-    report = _parallel(tables, stage)
+    report = parallel(tables, stage)
     manifest = {"snapshot_day": day,
                 "tables": json.dumps({n: c for n, _, c, s in report if not s}, sort_keys=True)}
     (spark.createDataFrame([manifest], MANIFEST_SCHEMA).coalesce(1)
@@ -107,6 +108,27 @@ def stage_schema(spark: SparkSession, tables: dict[str, DataFrame], lake: Lake,
     return spark.createDataFrame(report, STAGE_REPORT)
 
 
+def stage_database_schema(spark: SparkSession, url: str, schema: str, lake: Lake, day: str,
+                          options: dict[str, str] | None = None,
+                          catalog_sql: str = INFORMATION_SCHEMA_TABLES_SQL) -> DataFrame:
+    """``stage_schema`` for every base table of a live database, with the number of NULLs staged.
+
+    Tables are found in the database's catalog and read in parallel ranges.
+    Each is read once: the report's NULLs are counted in the staged files.
+    """
+    tables = {name.lower(): df for name, df in jdbc_source_tables(spark, url, schema, None, options, catalog_sql).items()}
+    report = stage_schema(spark, tables, lake, day)
+
+    def nulls(name: str) -> tuple[str, int]:
+        staged = read_snapshot(spark, lake.snapshot_dir(name, day))
+        missing = reduce(Column.__add__, [F.col(f"`{c}`").isNull().cast("long") for c in staged.columns])
+        return name, staged.agg(F.sum(missing)).first()[0]
+
+    counted = parallel([r.table_name for r in report.collect() if not r.skipped], nulls)
+    return (report.join(spark.createDataFrame(counted, "table_name string, null_values long"), "table_name", "left")
+            .select(*report.columns, F.coalesce("null_values", F.lit(0)).alias("null_values")))
+
+
 def load_ods(spark: SparkSession, lake: Lake, day: str,
              tables: tuple[str, ...] = SOURCE_TABLES) -> DataFrame:
     """Replace ``ods.<table>`` with each table's latest snapshot not after ``day``.
@@ -124,7 +146,7 @@ def load_ods(spark: SparkSession, lake: Lake, day: str,
         rows = replace_table(snap, lake.ods_db, name, lake.table_dir(lake.ods_db, name))
         return (name, latest[name], rows)
 
-    return spark.createDataFrame(_parallel(names, load), LOAD_REPORT)
+    return spark.createDataFrame(parallel(names, load), LOAD_REPORT)
 
 
 def snapshot_to_temp(spark: SparkSession, lake: Lake, day: str,
@@ -146,7 +168,7 @@ def snapshot_to_temp(spark: SparkSession, lake: Lake, day: str,
                              target, lake.table_dir(lake.tmp_db, target))
         return (target, rows)
 
-    return spark.createDataFrame(_parallel(present, copy), COUNT_REPORT)
+    return spark.createDataFrame(parallel(present, copy), COUNT_REPORT)
 
 
 # ---- warehouse --------------------------------------------------------------------------------
@@ -167,7 +189,7 @@ def raw_snapshot(spark: SparkSession, sources: dict[str, DataFrame], lake: Lake,
         sources[name].write.mode("overwrite").parquet(path)
         return name, path
 
-    return {name: spark.read.parquet(path) for name, path in _parallel(sources, copy)}
+    return {name: spark.read.parquet(path) for name, path in parallel(sources, copy)}
 
 
 def full_refresh(spark: SparkSession, sources: dict[str, DataFrame], lake: Lake,
@@ -199,7 +221,7 @@ def full_refresh(spark: SparkSession, sources: dict[str, DataFrame], lake: Lake,
         export_table(spark, written, lake, name, ctx.day)
         return (name, rows)
 
-    return spark.createDataFrame(_parallel(models, refresh), COUNT_REPORT)
+    return spark.createDataFrame(parallel(models, refresh), COUNT_REPORT)
 
 
 def load_warehouse_exports(spark: SparkSession, lake: Lake, day: str,
@@ -215,7 +237,7 @@ def load_warehouse_exports(spark: SparkSession, lake: Lake, day: str,
         rows = replace_table(export, lake.dwh_db, name, lake.table_dir(lake.dwh_db, name))
         return (name, latest[name], rows)
 
-    return spark.createDataFrame(_parallel(names, load), LOAD_REPORT)
+    return spark.createDataFrame(parallel(names, load), LOAD_REPORT)
 
 
 def staged_sources(spark: SparkSession, lake: Lake, day: str,
@@ -261,7 +283,7 @@ def models_to_append(spark: SparkSession, sources: dict[str, DataFrame], lake: L
             raise ValueError(f"{database}.{name} has no column {BATCH}; a full refresh creates it")
         align_by_name(models[name], target.schema)
 
-    _parallel(models, prepare)
+    parallel(models, prepare)
     return models
 
 
@@ -277,7 +299,7 @@ def append_snapshot(spark: SparkSession, lake: Lake, day: str, as_of: datetime)
         return (name, append_by_name(spark, models[name], lake.dwh_db, name,
                                      lake.table_dir(lake.dwh_db, name)))
 
-    return spark.createDataFrame(_parallel(models, append), APPEND_REPORT)
+    return spark.createDataFrame(parallel(models, append), APPEND_REPORT)
 
 
 def append_batch(spark: SparkSession, sources: dict[str, DataFrame], lake: Lake, as_of: datetime,
@@ -296,7 +318,7 @@ def append_batch(spark: SparkSession, sources: dict[str, DataFrame], lake: Lake,
                                    BATCH, batch_id)
         return (name, batch_id, rows)
 
-    return spark.createDataFrame(_parallel(models, write), BATCH_REPORT)
+    return spark.createDataFrame(parallel(models, write), BATCH_REPORT)
 
 
 def append_snapshot_replay_safe(spark: SparkSession, lake: Lake, day: str, as_of: datetime,

@@ -5,6 +5,7 @@
     <root>/staging/<table>/snapshot=<yyyyMMdd>/   staged copy of a source table (Avro)
     <root>/staging/_manifests/                     one JSON manifest per completed day
     <root>/dwh/<table>/snapshot=<yyyyMMdd>/        dated warehouse export (Avro)
+    <root>/interchange/<table>/snapshot=<yyyyMMdd>/ source tables for other systems (Avro)
     <root>/tables/<database>/<table>/              Parquet data of catalog tables
 
 The root must be shared storage on a cluster (every executor writes there).
@@ -54,6 +55,9 @@ class Lake:
     def export_dir(self, table: str, day: str) -> str:
         return f"{self.root}/dwh/{table}/snapshot={day}"
 
+    def interchange_dir(self, table: str, day: str) -> str:
+        return f"{self.root}/interchange/{table}/snapshot={day}"
+
     def table_dir(self, database: str, table: str) -> str:
         return f"{self.root}/tables/{database}/{table}"
 

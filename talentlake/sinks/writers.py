@@ -67,10 +67,10 @@ def export_encoding(df: DataFrame) -> DataFrame:
                           for c in clean.columns])
 
 
-def write_snapshot(df: DataFrame, path: str, fmt: str = AVRO) -> int:
-    """Replace one dated snapshot folder; returns rows written."""
+def write_snapshot(df: DataFrame, path: str, fmt: str = AVRO, **options: str) -> int:
+    """Replace one dated snapshot folder; returns rows written. ``options`` go to the file format."""
     counted, obs = observed(df)
-    counted.write.mode("overwrite").format(fmt).save(path)
+    counted.write.mode("overwrite").format(fmt).options(**options).save(path)
     return observed_rows(obs)
 
 
