@@ -38,7 +38,7 @@ def parse_timestamp(c: str | Column, name: str,
     """
     text = null_token_to_null(c, tokens)
     # The cast alone also takes a bare year, and drops a time zone.
-    parsed = F.when(text.rlike(ISO_FORMS), text.try_cast("timestamp_ntz"))
+    parsed = F.when(text.rlike(ISO_FORMS), try_parse_timestamp(text))
     return (F.when(text.isNotNull() & parsed.isNull(),
                    F.raise_error(F.concat(F.lit(f"unparsable timestamp in {name}: "), text)))
             .otherwise(parsed))

@@ -86,7 +86,12 @@ def funnel_rollup(applyfor: DataFrame, job_description: DataFrame) -> DataFrame:
     level = (F.when(F.col("gid") == 0, "detail").when(F.col("gid") == 2, "family")
              .otherwise("total"))
     none = F.lit(0).cast("long")
-    return (grouped.groupBy(level.alias("level"), "job_family", "status")
+    rows = grouped.select(level.alias("level"), "job_family", "status", "hired", "n")
+    # Empty tables have a total as well.
+    total = applyfor.sparkSession.range(1).select(
+        F.lit("total").alias("level"), *[F.lit(None).cast("string").alias(c) for c in ("job_family", "status")],
+        F.lit(False).alias("hired"), none.alias("n"))
+    return (rows.unionByName(total).groupBy("level", "job_family", "status")
             .agg(F.coalesce(F.sum("n"), none).alias("applicants"),
                  F.coalesce(F.sum(F.when(F.col("hired"), F.col("n"))), none).alias("hired")))
 

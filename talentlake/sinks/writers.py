@@ -115,10 +115,7 @@ def append_by_name(spark: SparkSession, df: DataFrame, database: str, table: str
     when missing. Returns rows appended."""
     if not table_exists(spark, database, table):
         return replace_table(df, database, table, path, partition_by)
-    aligned = align_by_name(df, spark.table(f"`{database}`.`{table}`").schema)
-    counted, obs = observed(aligned)
-    counted.write.insertInto(f"`{database}`.`{table}`")
-    return observed_rows(obs)
+    return append_by_position(spark, align_by_name(df, spark.table(f"`{database}`.`{table}`").schema), database, table)
 
 
 def append_by_position(spark: SparkSession, df: DataFrame, database: str, table: str) -> int:

@@ -73,3 +73,10 @@ def test_candidates_of_one_opening_are_joined_by_kind(spark):
     rows = applications(spark, [(c, 10, "Hired" if c % 10 == 0 else None) for c in range(200)])
     kinds = alike_candidates(candidate_flags(rows), "hired", "offered").collect()
     assert sorted((r.n, r.hired) for r in kinds) == [(20, True), (180, False)]
+
+
+def test_funnel_rollup_of_empty_tables_has_a_total(spark, small_dir):
+    from talentlake.operators.funnel_reports import funnel_rollup
+    from talentlake.sources.tables import read_table
+    rows = funnel_rollup(*[read_table(spark, small_dir, n).limit(0) for n in ("applyfor", "job_description")]).collect()
+    assert [tuple(r) for r in rows] == [("total", None, None, 0, 0)]
