@@ -56,13 +56,18 @@ def loss_mask(begins: np.ndarray, ends: np.ndarray, spans: list[tuple[int, int]]
 
 
 def loss_text(formatted: str, begins: list[int], ends: list[int], mask: list[bool]) -> str:
-    """The text under the mask; tokens that share a character give it once."""
-    out, at = [], 0
+    """The text under the mask; tokens that share a character give it once.
+
+    Turns are unescaped one by one: the end of one and the start of the next
+    may look like an escape together.
+    """
+    spans: list[list[int]] = []
     for a, b, learned in zip(begins, ends, mask):
-        if learned and b > at:
-            out.append(formatted[max(a, at):b])
-            at = b
-    return unescape("".join(out))
+        if learned and spans and a <= spans[-1][1]:
+            spans[-1][1] = max(b, spans[-1][1])
+        elif learned:
+            spans.append([a, b])
+    return "".join(unescape(formatted[a:b]) for a, b in spans)
 
 
 FORMATTED = pa.schema([

@@ -18,7 +18,8 @@ from .scratch import Scratch
 
 CACHE_SCHEMA = "digest string, n_tokens long, tokenizer string"
 TOKEN_LIMIT = 2048
-MEMO_WORDS = 1_000_000
+# Words whose counts a task remembers, by the memory they take: their bytes and about 100 more each.
+MEMO_BYTES = 24 << 20
 
 
 def normalised(text):
@@ -32,8 +33,8 @@ def normalised(text):
 def word_counter(tokenizer_json: str):
     """A ``mapInArrow`` function: (digest, text) to (digest, n_tokens), for texts that have the digest.
 
-    Words between spaces are encoded apart and their counts remembered, at
-    most ``MEMO_WORDS`` at a time. This equals encoding whole texts for
+    Words between spaces are encoded apart and their counts remembered, in
+    ``MEMO_BYTES`` at most. This equals encoding whole texts for
     tokenizers that split at white space and drop it.
     """
 
@@ -42,6 +43,7 @@ def word_counter(tokenizer_json: str):
 
         tokenizer = Tokenizer.from_str(tokenizer_json)
         memo: dict[bytes, int] = {}
+        held = 0
         for batch in batches:
             digests, totals = [], []
             for digest, text in zip(batch.column("digest").to_pylist(), batch.column("text")):
@@ -50,9 +52,10 @@ def word_counter(tokenizer_json: str):
                     continue
                 new = [w for w in dict.fromkeys(words) if w not in memo]
                 if new:
-                    if len(memo) > MEMO_WORDS:
-                        memo = {}
+                    if held > MEMO_BYTES:
+                        memo, held = {}, 0
                         new = list(dict.fromkeys(words))
+                    held += sum(map(len, new)) + 100 * len(new)
                     encoded = tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
                     memo.update(zip(new, map(len, encoded)))
                 digests.append(digest)

@@ -279,3 +279,10 @@ def test_empty_tables(docs, spark):
     assert source_mix.taken_words(none, Scratch(spark, "none")).count() == 0
     assert quality_rules.judge(none, none, Scratch(spark, "none")).count() == 0
     assert license_scan.scan_licenses(none).count() == 0
+
+
+def test_texts_of_two_turns_that_look_like_an_escape_together():
+    # Made up: the end of one answer and the start of the next form a control string.
+    text, spans = chat_format.render([("assistant", "a <"), ("user", "x"), ("assistant", "\\|b")])
+    begins, ends = zip(*((a, b) for a, b in spans))
+    assert chat_format.loss_text(text, begins, ends, [True, True]) == "a <\\|b"
