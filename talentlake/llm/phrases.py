@@ -138,7 +138,7 @@ def texts_of(words: Words, first: np.ndarray, n: int) -> pa.Array:
 def phrase_tally(frequent: list, most_words: int):
     """A ``mapInArrow`` function: (lang, text) to counts of the words and phrases whose parts are all ``frequent``."""
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for langs, lang, words, piece, keys in read_slices(batches):
             for n, good in enumerate(islice(frequent_places(keys, piece, frequent), most_words), 1):
                 place = np.flatnonzero(good)
@@ -149,9 +149,31 @@ def phrase_tally(frequent: list, most_words: int):
                 yield pa.record_batch([pa.DictionaryArray.from_arrays(pa.array(lang[first], pa.int32()), langs).cast(pa.string()),
                                        texts_of(words, first, n), pa.array(count)], names=["lang", "phrase", "n"])
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # The same phrases come up in every few texts: their counts are added up before they leave the task.
+        held, size = [], 0
+        for batch in counted(batches):
+            held.append(batch)
+            size += len(batch)
+            if size >= HELD // 4:
+                held = added_up(held)
+                size = sum(map(len, held))
+                if size >= HELD // 8:
+                    yield from held
+                    held, size = [], 0
+        yield from added_up(held)
+
     return run
 
 
+def added_up(batches: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
+    """Counts (``lang``, ``phrase``, ``n``) with one row for each phrase."""
+    if not batches:
+        return []
+    return pa.Table.from_batches(batches).group_by(["lang", "phrase"], use_threads=False).aggregate([("n", "sum")]) \
+        .rename_columns(["lang", "phrase", "n"]).combine_chunks().to_batches()
+
+
 def bitmap(spark: SparkSession, counts: DataFrame, least: int):
     """The keys of ``counts`` (``key``, ``n``) that occur ``least`` times, as a bitmap that all tasks can read."""
     bit = F.col("key").bitwiseAND(F.lit((1 << FILTER_BITS) - 1))
