@@ -159,7 +159,7 @@ def test_repeated_and_similar_lines(spark, work):
             (3, first), (4, None), (5, ""), (None, "A line that only the row without an id has."), (6, f"{first}\n{first}")]
     table = spark.createDataFrame(rows, "doc_id long, text string")
     got = {r.doc_id: (r.text, r.removed) for r in fuzzy_lines.remove_repeated_lines(table, work).collect()}
-    assert got == {1: (rows[0][1], []), 2: ("short", [1]), 3: ("", [0]), 4: (None, []), 5: ("", []), None: (rows[5][1], []), 6: ("", [0, 1])}
+    assert got == {1: (rows[0][1], []), 2: ("", [0, 1]), 3: ("", [0]), 4: (None, []), 5: ("", []), None: (rows[5][1], []), 6: ("", [0, 1])}
 
 
 def test_mix_takes_targets_and_repeats(docs, texts, work, spark):
@@ -286,3 +286,31 @@ def test_texts_of_two_turns_that_look_like_an_escape_together():
     text, spans = chat_format.render([("assistant", "a <"), ("user", "x"), ("assistant", "\\|b")])
     begins, ends = zip(*((a, b) for a, b in spans))
     assert chat_format.loss_text(text, begins, ends, [True, True]) == "a <\\|b"
+
+
+def test_lines_with_a_changed_letter_or_in_a_template_are_found(spark):
+    rng = random.Random(7)
+    words = ["".join(rng.choice("abcdefghijkl") for _ in range(rng.randint(2, 9))) for _ in range(2000)]
+
+    def shingles(line):
+        return {line[k:k + 5] for k in range(len(line) - 4)}
+
+    lines = []
+    for _ in range(150):
+        line = " ".join(rng.choice(words) for _ in range(rng.randint(8, 16)))
+        place = rng.choice([k for k, c in enumerate(line) if c != " "])
+        lines += [line, line[:place] + "Z" + line[place + 1:]]
+    template = " ".join(words[:24])
+    lines += [f"{template} {rng.choice(words)} {rng.choice(words)}" for _ in range(100)]
+    sets = [shingles(line) for line in lines]
+    repeats = {b for b in range(len(lines)) for a in range(b) if len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b])}
+    table = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    got = {r.doc_id for r in fuzzy_lines.repeated_lines(table, Scratch(spark, "letters")).collect()}
+    assert got <= repeats and len(got) >= 0.9 * len(repeats)
+
+
+def test_rows_that_share_an_id_keep_their_own_lines(spark):
+    rows = [(1, "one two three", 5), (1, "four five six", 6), (2, "one two three", 7)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, removed int")
+    got = fuzzy_lines.remove_repeated_lines(table, Scratch(spark, "shared-ids")).collect()
+    assert sorted(map(tuple, got)) == [(1, "four five six", 6), (1, "one two three", 5), (2, "", 7)]
