@@ -19,7 +19,7 @@ from .scratch import Scratch
 CACHE_SCHEMA = "digest string, n_tokens long, tokenizer string"
 TOKEN_LIMIT = 2048
 # Words whose counts a task remembers, by the memory they take: their bytes and about 100 more each.
-MEMO_BYTES = 24 << 20
+MEMO_BYTES = 64 << 20
 
 
 def normalised(text):
