@@ -35,6 +35,13 @@ def bucket_of(keys: list[str], buckets: int):
     return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
 
 
+def by_bucket(df: DataFrame) -> DataFrame:
+    """``df`` with each bucket's rows together, so that few files are written.
+    Adaptive execution deals a bucket that holds much more than the others,
+    such as that of a hot opening, out to several tasks."""
+    return df.hint("rebalance", F.col(BUCKET))
+
+
 class BucketedView:
     def __init__(self, spark: SparkSession, root: str, keys: list[str],
                  derive: Callable[[DataFrame], DataFrame], buckets: int = 32):
@@ -55,48 +62,8 @@ class BucketedView:
     def _staging_path(self, batch_id) -> str:
         return f"{self.root}/incoming/batch={batch_id}"
 
-    @property
-    def _marker_path(self) -> str:
-        return f"{self.root}/compaction"
-
-    def _compaction(self) -> tuple[int, int] | None:
-        """(generation, last batch it holds) of the current compaction, if any."""
-        from pyspark.errors import AnalysisException
-        try:
-            row = self.spark.read.json(self._marker_path).first()
-        except AnalysisException:
-            return None
-        return (int(row["generation"]), int(row["upto"])) if row else None
-
     def _stored_rows(self) -> DataFrame:
-        """All stored rows: the compacted generation plus the batches after it."""
-        store = self.spark.read.parquet(self.store_path).withColumn(BATCH, F.col(BATCH).cast("string"))
-        done = self._compaction()
-        if done is None:
-            return store
-        generation, upto = done
-        compacted = (self.spark.read.parquet(f"{self.root}/compacted/generation={generation}")
-                     .withColumn(BATCH, F.col(BATCH).cast("string")))
-        return compacted.unionByName(store.where(F.col(BATCH).cast("long") > upto))
-
-    def compact(self, upto: int) -> None:
-        """Fold the stored batches with ids up to ``upto`` (integers) into one
-        folder per bucket.
-
-        The new generation is written first and a small marker naming it is
-        written last; readers then take that generation plus the later
-        batches. Folders of earlier batches and generations are no longer
-        read (nothing is deleted), and a replay of a folded batch cannot add
-        its rows twice.
-        """
-        done = self._compaction()
-        generation = 0 if done is None else done[0] + 1
-        upto = upto if done is None else max(upto, done[1])
-        rows = self._stored_rows().where(F.col(BATCH).cast("long") <= upto)
-        (rows.repartition(F.col(BUCKET)).write.mode("overwrite").partitionBy(BUCKET)
-         .parquet(f"{self.root}/compacted/generation={generation}"))
-        marker = self.spark.createDataFrame([(generation, upto)], "generation long, upto long")
-        marker.coalesce(1).write.mode("overwrite").json(self._marker_path)
+        return self.spark.read.parquet(self.store_path).withColumn(BATCH, F.col(BATCH).cast("string"))
 
     def _current_view(self) -> DataFrame | None:
         from pyspark.errors import AnalysisException
@@ -118,7 +85,7 @@ class BucketedView:
         """
         tagged = (batch.withColumn(BUCKET, bucket_of(self.keys, self.buckets))
                   .withColumn(BATCH, F.lit(str(batch_id))))
-        (tagged.repartition(F.col(BUCKET)).write.mode("overwrite")
+        (by_bucket(tagged).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic")
          .partitionBy(BUCKET, BATCH).parquet(self.store_path))
         store = self._stored_rows()
@@ -138,8 +105,8 @@ class BucketedView:
             kept = kept.join(touched_keys, self._key_match(kept, touched_keys), "left_anti")
             fresh = kept.unionByName(fresh)
         staging = self._staging_path(batch_id)
-        fresh.repartition(F.col(BUCKET)).write.mode("overwrite").parquet(staging)
-        (self.spark.read.parquet(staging).write.mode("overwrite")
+        fresh.write.mode("overwrite").parquet(staging)
+        (by_bucket(self.spark.read.parquet(staging)).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(self.view_path))
 
     def stored(self) -> DataFrame:

@@ -128,33 +128,17 @@ def test_snapshot_diff_against_counter(spark):
     assert got == expected
 
 
-def test_compaction_keeps_the_view_and_ignores_folded_replays(spark, odd_dir):
-    source = spark.read.parquet(os.path.join(odd_dir, "applyfor.parquet"))
-    expected = brute_current_stage([r.asDict() for r in source.collect()])
-    chunks = split(source, 4)
-    view = current_stage_view(spark, fresh(spark, "compact"), buckets=8)
-    for i in range(3):
-        merge_current_stage(view, chunks[i], i)
-    stored_before = view.stored().count()
-    view.compact(1)
-    assert view.stored().count() == stored_before
-    merge_current_stage(view, chunks[3], 3)
-    merge_current_stage(view, chunks[0], 0)          # replay of a folded batch
-    view.compact(3)
-    merge_current_stage(view, chunks[2], 2)
-    got = {(r.candidate_id, r.opening_id): (r.stage_in_name, r.stage_in_time, r.note, r.versions)
-           for r in view.view().collect()}
-    assert got == expected
-
-
-def test_compacted_stage_log_stream_still_matches(spark, small_dir):
-    from talentlake.streaming.stage_stream import stage_log_view
-    source = spark.read.parquet(os.path.join(small_dir, "applyfor.parquet"))
-    view = stage_log_view(spark, fresh(spark, "compact-log"), buckets=4)
-    chunks = split(source, 3)
-    view.apply(chunks[0], 0)
-    view.apply(chunks[1], 1)
-    view.compact(1)
-    view.apply(chunks[1], 1)                          # a folded batch replayed
-    view.apply(chunks[2], 2)
-    same(view.view().select(*fact_candidate_log(source).columns), fact_candidate_log(source))
+def test_a_hot_bucket_is_written_by_several_tasks(spark):
+    view = keyed_table_view(spark, fresh(spark, "hot"), "k", ["k", "v"], buckets=4)
+    rows = spark.range(200_000).select(F.lit(1).cast("long").alias("k"), F.sha2(F.col("id").cast("string"), 256).alias("v"))
+    settings = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "1m", "spark.sql.shuffle.partitions": "8"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        merge_by_key(view, rows, 0)
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert len(spark.read.parquet(view.store_path).inputFiles()) > 3
+    assert [r.v for r in view.view().collect()] == [rows.agg(F.max("v")).first()[0]]
