@@ -3,7 +3,13 @@
 Words are reduced to a template: case and outer punctuation go, numbers,
 units and names become typed slots. A document holds an item if it has at
 least 80% of the item's template windows of five words, and if its slots
-take the item's values consistently: equal values stay equal.
+take the item's values consistently: equal values stay equal, and different
+names stay different.
+
+Every capital inside a sentence looks like a name, and a window of slots says
+nothing. So texts are also compared with fewer kinds of slots: without names,
+which finds items in capitals or title case, and without any, which finds
+items that consist of numbers and names.
 """
 
 from __future__ import annotations
@@ -25,13 +31,15 @@ SHARE = 0.8
 LITERALS = 2
 BLOCK_BYTES = 16 << 20
 NUMBER, UNIT, NAME = 1, 2, 3
+# Kinds of slots of each form in which texts are compared.
+FORMS = ((NUMBER, UNIT, NAME), (NUMBER, UNIT), ())
 UNITS = ("mm cm m km inch inches foot feet ft yard yards mile miles mg g kg gram grams kilogram kilograms lb lbs pound pounds oz "
          "ml l liter liters litre litres second seconds minute minutes hour hours day days week weeks month months year years "
          "dollar dollars euro euros cent cents usd eur percent degree degrees meter meters metre metres kilometer kilometers")
 
 
 def template(data: np.ndarray, offsets: np.ndarray) -> tuple[Words, np.ndarray, np.ndarray]:
-    """Words without outer punctuation, their hashes as a template has them, and each word's kind of slot (0: none)."""
+    """Words without outer punctuation, their hashes in lower case, and each word's kind of slot (0: none)."""
     words = split(data, offsets)
     if not len(words.starts):
         return words, np.zeros(0, np.uint64), np.zeros(0, np.int8)
@@ -57,12 +65,13 @@ def template(data: np.ndarray, offsets: np.ndarray) -> tuple[Words, np.ndarray,
                       for d in (np.frombuffer(u.encode(), np.uint8) for u in UNITS.split())], np.uint64)
     kind = np.where((first >= 48) & (first <= 57), NUMBER, np.where(np.isin(hashes, units), UNIT,
                     np.where(capital & ~opens, NAME, 0))).astype(np.int8)
-    return Words(core.data, starts, ends, words.first), np.where(kind > 0, kind.astype(np.uint64), hashes), kind
+    return core, hashes, kind
 
 
 def windows(words: Words, hashes: np.ndarray, kind: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """First words and hashes of the windows that have enough wording."""
+    """First words and hashes of the windows that have enough wording. Slots count by their kind, not by their word."""
     at = whole_grams(words, WINDOW)
+    hashes = np.where(kind > 0, kind.astype(np.uint64), hashes)
     slots = np.zeros(len(kind) + 1, np.int64)
     np.cumsum(kind > 0, out=slots[1:])
     at = at[slots[at + WINDOW] - slots[at] <= WINDOW - LITERALS]
@@ -70,7 +79,7 @@ def windows(words: Words, hashes: np.ndarray, kind: np.ndarray) -> tuple[np.ndar
 
 
 class Items:
-    """Benchmark items of one block, ready to be looked up.
+    """Benchmark items of one block in one form, ready to be looked up.
 
     An item counts as found from ``need`` of its distinct windows on, so any
     ``size - need + 1`` of them include a found one. Only that many, the
@@ -78,11 +87,13 @@ class Items:
     brings up no candidates.
     """
 
-    def __init__(self, rows: list[tuple[int, str]]):
+    def __init__(self, rows: list[tuple[int, str]], form: tuple[int, ...]):
+        self.form = form
         texts = pa.array([text for _, text in rows], pa.large_string())
         self.ids, self.grams, self.values = [], [], []
         for begin, end, data, offsets in slices(texts):
             words, hashes, kind = template(data, offsets)
+            kind = np.where(np.isin(kind, form), kind, 0)
             at, grams = windows(words, hashes, kind)
             row = np.searchsorted(words.first, at, "right") - 1
             for k in range(end - begin):
@@ -103,42 +114,52 @@ class Items:
 
 
 def consistent(item: list[tuple[int, bytes]], places: dict[int, int], text: Words, kind: np.ndarray) -> bool:
-    """Whether the item's slot values map one to one to those of the text. ``places``: item word to text word."""
+    """Whether equal slot values of the item are equal in the text, and different names differ. ``places``: item word to text word."""
     there: dict[tuple[int, bytes], bytes] = {}
-    back: dict[tuple[int, bytes], bytes] = {}
+    back: dict[bytes, bytes] = {}
     for a, b in places.items():
         slot, value = item[a]
         if slot and kind[b] == slot:
             other = text.data[text.starts[b]:text.ends[b]].tobytes()
-            if there.setdefault((slot, value), other) != other or back.setdefault((slot, other), value) != value:
+            if there.setdefault((slot, value), other) != other or slot == NAME and back.setdefault(other, value) != value:
                 return False
     return True
 
 
-def search(texts: pa.Array, items: Items) -> Iterator[tuple[int, int, float, int, int]]:
-    """(row, item, share of its windows, first word, end word) for each item that a text holds."""
+def search_form(words: Words, hashes: np.ndarray, kind: np.ndarray, items: Items) -> Iterator[tuple[int, int, float, int, int]]:
+    """(row, item, share of its windows, first word, end word) for each item that a row holds in the form of ``items``."""
+    kind = np.where(np.isin(kind, items.form), kind, 0)
+    at, grams = windows(words, hashes, kind)
+    low, high = np.searchsorted(items.keys, grams), np.searchsorted(items.keys, grams, "right")
+    hits = np.flatnonzero(high > low)
+    row = np.searchsorted(words.first, at[hits], "right") - 1
+    pairs = {(r, k) for r, a, b in zip(row.tolist(), low[hits], high[hits]) for k in items.items[a:b].tolist()}
+    for r, k in sorted(pairs):
+        a, b = np.searchsorted(at, words.first[r:r + 2])
+        places = defaultdict(list)
+        wanted = items.grams[k]
+        for p, g in zip(at[a:b].tolist(), grams[a:b].tolist()):
+            if g in wanted:
+                places[g].append(p)
+        if len(places) < items.need[k]:
+            continue
+        # Where a window occurs more than once, the one in line with the others counts.
+        shift = int(np.median([p[0] - wanted[g] for g, p in places.items()]))
+        near = {wanted[g]: min(p, key=lambda x: abs(x - wanted[g] - shift)) for g, p in places.items()}
+        if consistent(items.values[k], {a + i: b + i for a, b in near.items() for i in range(WINDOW)}, words, kind):
+            own = words.first[r]
+            yield r, items.ids[k], len(places) / len(wanted), min(near.values()) - own, max(near.values()) + WINDOW - own
+
+
+def search(texts: pa.Array, forms: list[Items]) -> Iterator[tuple[int, int, float, int, int]]:
+    """As ``search_form`` for whole texts; of an item found in several forms, the first form counts."""
     for begin, _, data, offsets in slices(texts):
         words, hashes, kind = template(data, offsets)
-        at, grams = windows(words, hashes, kind)
-        low, high = np.searchsorted(items.keys, grams), np.searchsorted(items.keys, grams, "right")
-        hits = np.flatnonzero(high > low)
-        row = np.searchsorted(words.first, at[hits], "right") - 1
-        pairs = {(r, k) for r, a, b in zip(row.tolist(), low[hits], high[hits]) for k in items.items[a:b].tolist()}
-        for r, k in sorted(pairs):
-            a, b = np.searchsorted(at, words.first[r:r + 2])
-            places = defaultdict(list)
-            wanted = items.grams[k]
-            for p, g in zip(at[a:b].tolist(), grams[a:b].tolist()):
-                if g in wanted:
-                    places[g].append(p)
-            if len(places) < items.need[k]:
-                continue
-            # Where a window occurs more than once, the one in line with the others counts.
-            shift = int(np.median([p[0] - wanted[g] for g, p in places.items()]))
-            near = {wanted[g]: min(p, key=lambda x: abs(x - wanted[g] - shift)) for g, p in places.items()}
-            if consistent(items.values[k], {a + i: b + i for a, b in near.items() for i in range(WINDOW)}, words, kind):
-                own = words.first[r]
-                yield begin + r, items.ids[k], len(places) / len(wanted), min(near.values()) - own, max(near.values()) + WINDOW - own
+        found: dict[tuple[int, int], tuple] = {}
+        for items in forms:
+            for r, *rest in search_form(words, hashes, kind, items):
+                found.setdefault((r, rest[0]), (begin + r, *rest))
+        yield from found.values()
 
 
 FOUND = "doc_id long, item_id long, share double, first_word long, end_word long"
@@ -149,18 +170,17 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     Needs ``doc_id``, ``text`` and ``item_id``, ``text``; other columns are
     ignored. NULL, empty and shorter texts than a window hold nothing and are
-    found nowhere; so do items that are slots throughout. Repeated documents
-    each give their rows, repeated items one. The benchmark is searched for
+    found nowhere. Repeated documents each give their rows, repeated items one. The benchmark is searched for
     in blocks of ``BLOCK_BYTES``, each against all documents.
     """
     rows = benchmark.select(F.col("item_id").cast("long").alias("item_id"), "text").where("text is not null").distinct()
     blocks = ceil((rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / BLOCK_BYTES)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
 
-    def searched(items: Items):
+    def searched(forms: list[Items]):
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                found = list(search(batch.column("text"), items))
+                found = list(search(batch.column("text"), forms))
                 ids = batch.column("doc_id").take(pa.array([f[0] for f in found], pa.int64()))
                 yield pa.record_batch(
                     [ids, *(pa.array([f[k] for f in found], pa.float64() if k == 2 else pa.int64()) for k in range(1, 5))],
@@ -171,7 +191,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     out = docs.sparkSession.createDataFrame([], FOUND)
     for k in range(blocks):
         block = rows.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == k).orderBy("item_id", "text").collect()
-        out = out.unionByName(docs.mapInArrow(searched(Items([tuple(r) for r in block])), FOUND))
+        forms = [Items([tuple(r) for r in block], form) for form in FORMS]
+        out = out.unionByName(docs.mapInArrow(searched(forms), FOUND))
     return out
 
 

@@ -10,6 +10,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
@@ -209,6 +210,26 @@ def test_leaks_with_other_values(spark):
     assert decontaminate.find_leaks(table, items.limit(0)).count() == 0
 
 
+ITEM = "If a baker sells 3 loaves before noon and 5 loaves after noon how many loaves does the baker sell on that day"
+
+
+@pytest.mark.parametrize("item,text,found", [
+    (ITEM, ITEM.upper(), True),
+    (ITEM, ITEM.title(), True),
+    (ITEM.title(), ITEM, True),
+    (ITEM, ITEM.title().replace("3", "8"), True),
+    (ITEM, ITEM.replace("3", "4").replace("5", "4"), True),
+    (ITEM.replace("5", "3"), ITEM, False),
+    ("Add 1 2 3 4 5 6 7 8 9 10 11 12", "Add 1 2 3 4 5 6 7 8 9 10 11 12", True),
+    ("Add 1 2 3 4 5 6 7 8 9 10 11 12", "Add 9 2 8 4 7 6 5 8 9 10 31 12", False),
+    (ITEM, "If a baker sells bread before noon and cakes after noon then the shop is closed on that day", False),
+])
+def test_leaks_in_other_case_and_with_equal_values(item, text, found):
+    forms = [decontaminate.Items([(1, item)], form) for form in decontaminate.FORMS]
+    got = list(decontaminate.search(pa.array([None, "", f"Some words first. {text} and some after"]), forms))
+    assert [r[:2] for r in got] == [(2, 1)] * found
+
+
 def test_token_counts_equal_the_library_and_are_cached(spark, docs, texts, work):
     from tokenizers import Tokenizer
 
