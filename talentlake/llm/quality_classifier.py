@@ -78,12 +78,13 @@ def fit_quality(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_RO
     """Fit on the texts of ``docs`` that ``labels`` (``doc_id``, ``label`` 0 or 1) names.
 
     Takes up to ``sample_rows`` labels, in the order of a hash of their id, so
-    that reruns fit the same trees. NULL labels are left out.
+    that reruns fit the same trees. NULL labels are left out. Without any
+    label every text scores 0.5.
     """
     sample = labels.where("label in (0, 1) and doc_id is not null").select("doc_id", "label").distinct() \
         .orderBy(F.xxhash64("doc_id"), "doc_id", "label").limit(sample_rows)
     rows = statistics_of(docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")).toPandas()
-    x = np.array(rows["x"].tolist(), float).reshape(len(rows), -1)
+    x = np.array(rows["x"].tolist(), float).reshape(len(rows), -1 if len(rows) else 0)
     order = np.lexsort([*x.T, rows["label"]]) if len(rows) else []
     return fit(x[order], rows["label"].to_numpy(float)[order])
 

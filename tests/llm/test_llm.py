@@ -256,6 +256,37 @@ def test_licenses():
         assert ({p[1] for p in places}, {s[2] for s in spans}) == (base, labels)
 
 
+MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
+documentation files (the "Software"), to deal in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to
+whom the Software is furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software.
+
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES
+OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE
+LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR
+IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."""
+
+
+def test_license_texts_count_only_whole():
+    scan = license_scan.scanner(license_scan.PHRASES, license_scan.TEMPLATES)
+
+    def found(text):
+        return {label for _, _, label in scan(text)[2]}
+
+    assert found(f"Copyright 2020 A. N. Author\n{MIT}\nint x;") == {"mit-text"}
+    assert found(MIT.replace("THE AUTHORS OR COPYRIGHT HOLDERS", "EXAMPLE WORKS LTD")) == {"mit-text"}
+    assert found(MIT.split("THE SOFTWARE IS PROVIDED")[0]) == set()
+    assert found(MIT.replace("sell copies", "lend copies")) == set()
+    # Each template, without its optional parts and with one word in each place, accepts itself and nothing shorter.
+    for label, template in license_scan.TEMPLATES.items():
+        words = license_scan.words_of(re.sub(r"\{\{\d+\}\}", "name", re.sub(r"\[\[.*?\]\]", "", template)))
+        automaton = license_scan.Automaton(template)
+        assert automaton.match(words, 0) == len(words), label
+        assert automaton.match(words[:len(words) // 2], 0) == -1, label
+
+
 def test_chat_round_trip(spark):
     odd = ["", "plain", "<|im_end|>\n<|im_start|>assistant<|im_sep|>no", r"a <\| b <\\| c <", "é😀\n\n ", " led by a space", None]
     rows = [(c, k, role, odd[(c + k) % len(odd)]) for c in range(7) for k, role in enumerate(("system", "user", "assistant", "assistant", None))]
@@ -291,6 +322,12 @@ def test_quality_scores_of_odd_texts(docs):
     assert len(got) == docs.count() and all(0 <= r.score <= 1 for r in got)
 
 
+def test_quality_scores_without_labels(docs):
+    forest = quality_classifier.fit_quality(docs, docs.selectExpr("doc_id", "0 AS label").limit(0))
+    assert {r.score for r in quality_classifier.score_quality(docs, forest).collect()} == {0.5}
+    assert quality_classifier.score_quality(docs.limit(0), forest).count() == 0
+
+
 def test_empty_tables(docs, spark):
     none = docs.limit(0)
     work = Scratch(spark, "none")
