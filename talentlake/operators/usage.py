@@ -1,8 +1,10 @@
-"""Warehouse usage from the query log: queries per user and hour, and the
-heaviest users."""
+"""Warehouse usage from the query log: queries per user and hour, the heaviest
+users, the tables read and the shapes of the queries."""
 
 from __future__ import annotations
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -59,6 +61,36 @@ def warehouse_table_usage(query_log: DataFrame) -> DataFrame:
         F.sum("n").alias("queries"), F.count("username").alias("users"), F.max("t").alias("last_used"))
 
 
+# Quoted text, in which two quotes stand for one, or a comment, whichever opens first.
+LITERALS_AND_COMMENTS = r"(')[^']*+(?:''[^']*+)*+(?:'|\z)|--[^\n]*+|/\*(?s:.*?)(?:\*/|\z)"
+NUMBER = r"(?<![0-9.\p{L}_])[0-9][0-9.]*+(?![\p{L}_])"
+
+
+def query_pattern(query_text: str):
+    """SQL text without its values, comments and spacing: each literal, and each list of literals, is one ``?``."""
+    # Every quote that is left marks a literal and has the blank behind it.
+    text = F.regexp_replace(F.regexp_replace(query_text, LITERALS_AND_COMMENTS, "$1 "), "' ", "?")
+    text = F.translate(F.regexp_replace(text, NUMBER, "?"), ascii_uppercase, ascii_lowercase)
+    text = F.regexp_replace(F.regexp_replace(text, r"[ \t\r\n]++", " "), r" ?([(),;]) ?", "$1")
+    text = F.regexp_replace(F.trim(text), r";++$", "")
+    return F.regexp_replace(text, r"\?(?:,\?)++", "?")
+
+
+def query_patterns(query_log: DataFrame) -> DataFrame:
+    """Per shape of logged SQL: queries, distinct texts, distinct users and the latest time.
+
+    Equal texts of a user are one row before shapes are taken and texts are shuffled.
+    """
+    t = parse_timestamp("query_time", "query_time")
+    rows = query_log.groupBy("query_text", "username").agg(F.count(F.lit(1)).alias("n"), F.max(t).alias("t"))
+    return rows.groupBy(query_pattern("query_text").alias("pattern")).agg(
+        F.sum("n").alias("queries"), F.count_distinct("query_text").alias("texts"), F.count_distinct("username").alias("users"), F.max("t").alias("last_used"))
+
+
+def query_patterns_job(spark, source_dir):
+    return query_patterns(read_table(spark, source_dir, "query_log"))
+
+
 def warehouse_table_usage_job(spark, source_dir):
     return warehouse_table_usage(read_table(spark, source_dir, "query_log"))
 
@@ -101,3 +133,16 @@ reads AS (
 SELECT table_name, count(DISTINCT query_id) AS queries, count(DISTINCT username) AS users, max(t) AS last_used
 FROM reads GROUP BY table_name
 """
+
+QUERY_PATTERNS_SQL = r"""
+WITH bare AS (
+    SELECT *, replace(regexp_replace(query_text, '('')([^'']|'''')*(''|$)|--[^\n]*|/\*.*?(\*/|$)', '\1 ', 'gs'), ''' ', '?') AS a FROM query_log),
+-- Twice, since a number may share the character before it with the number ahead.
+numbers AS (SELECT *, regexp_replace(a, '(^|[^0-9.\pL_])[0-9][0-9.]*($|[^0-9.\pL_])', '\1?\2', 'g') AS b FROM bare),
+others AS (SELECT *, regexp_replace(b, '(^|[^0-9.\pL_])[0-9][0-9.]*($|[^0-9.\pL_])', '\1?\2', 'g') AS c FROM numbers),
+plain AS (SELECT *, translate(c, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS d FROM others),
+tight AS (SELECT *, regexp_replace(trim(regexp_replace(d, '[ \t\r\n]+', ' ', 'g')), ' *([(),;]) *', '\1', 'g') AS e FROM plain)
+SELECT regexp_replace(rtrim(e, ';'), '\?(,\?)+', '?', 'g') AS pattern, count(*) AS queries, count(DISTINCT query_text) AS texts, count(DISTINCT username) AS users,
+       max(CASE WHEN query_time NOT IN ('', 'nan', 'None') THEN CAST(query_time AS TIMESTAMP) END) AS last_used
+FROM tight GROUP BY pattern
+"""
