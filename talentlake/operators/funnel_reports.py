@@ -6,12 +6,13 @@ Distinct-candidate counts over several openings are computed from one row
 per opening and kind of candidate (those who reached the same in the same
 openings): linking that table to recruiters or departments, reducing again
 to one row per (group, kind) and adding up the kinds' sizes keeps every count
-exact without shipping candidates through a join.
+exact without shipping candidates through a join. An opening that many
+recruiters share is met once for all recruiters who share the same ones.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.cleaning import null_token_to_null
@@ -20,6 +21,9 @@ from ..operators.funnel import alike_candidates, candidate_flags
 from ..operators.links import department_links, recruiter_links, with_department_name
 from ..sources.tables import read_table
 
+# Openings linked with more recruiters or departments than this are counted by sets of openings.
+SHARED_BY = 16
+
 
 def stage_reach_funnel(applyfor: DataFrame) -> DataFrame:
     """Per (opening, stage): distinct candidates who entered it, and entries."""
@@ -31,20 +35,46 @@ def stage_reach_funnel(applyfor: DataFrame) -> DataFrame:
         F.sum("n").alias("entries"))
 
 
-def _distinct_over_links(flags: DataFrame, links: DataFrame, key: str) -> DataFrame:
+def _reached(links: DataFrame, kinds: DataFrame, key: str) -> DataFrame:
+    """Per ``key`` and kind of candidate: what the kind reached in any linked opening."""
+    return (links.join(kinds, "opening_id").groupBy(key, "candidate_id", "n")
+            .agg(F.bool_or("hired").alias("hired"), F.bool_or("offered").alias("offered")))
+
+
+def _distinct_over_links(flags: DataFrame, links: DataFrame, key: str, shared_by: int = SHARED_BY) -> DataFrame:
     """Per group: distinct linked openings and distinct candidates over them.
 
     Every link row survives (left join), so a group whose openings have no
     applications still appears with zero counts.
+
+    An opening with very many applicants may have very many groups as well,
+    and a join of the two grows with their product. So openings of more than
+    ``shared_by`` groups are counted once for each set of them that a group
+    holds; a group then adds what its other openings have beyond its set.
     """
     openings = links.groupBy(key).agg(F.count(F.lit(1)).alias("openings"))
-    per_kind = (links.join(alike_candidates(flags, "hired", "offered"), "opening_id")
-                .groupBy(key, "candidate_id", "n")
-                .agg(F.bool_or("hired").alias("hired"), F.bool_or("offered").alias("offered")))
-    counts = per_kind.groupBy(key).agg(
-        F.sum("n").alias("applicants"),
-        F.sum(F.when(F.col("hired"), F.col("n"))).alias("hired"),
-        F.sum(F.when(F.col("offered"), F.col("n"))).alias("offered"))
+    kinds = alike_candidates(flags, "hired", "offered")
+    shared = links.groupBy("opening_id").agg(F.count(F.lit(1)).alias("groups")).where(F.col("groups") > shared_by).select("opening_id")
+    sets = (links.join(shared, "opening_id", "left_semi").groupBy(key)
+            .agg(F.sort_array(F.collect_list("opening_id")).alias("held"))
+            .select(key, "held", F.sha2(F.array_join("held", ","), 256).alias("held_set")))
+    by_set = _reached(sets.groupBy("held_set").agg(F.first("held").alias("held")).select("held_set", F.explode("held").alias("opening_id")),
+                      kinds, "held_set")
+    own = _reached(links.join(shared, "opening_id", "left_anti"), kinds, key).join(sets.select(key, "held_set"), key, "left")
+    known = by_set.select("held_set", "candidate_id", F.col("hired").alias("was_hired"), F.col("offered").alias("was_offered"))
+    beyond = own.join(known, ["held_set", "candidate_id"], "left")
+
+    def new(mark: str) -> Column:
+        return F.col(mark) & ~F.coalesce(F.col(f"was_{mark}"), F.lit(False))
+
+    def totals(rows: DataFrame, by: str, applied: Column, hired: Column, offered: Column) -> DataFrame:
+        return rows.groupBy(by).agg(*[F.sum(F.when(met, F.col("n"))).alias(c) for c, met in
+                                      (("applicants", applied), ("hired", hired), ("offered", offered))])
+
+    of_sets = totals(by_set, "held_set", F.lit(True), F.col("hired"), F.col("offered"))
+    parts = (totals(beyond, key, F.col("was_hired").isNull(), new("hired"), new("offered"))
+             .unionByName(sets.select(key, "held_set").join(of_sets, "held_set").drop("held_set")))
+    counts = parts.groupBy(key).agg(*[F.sum(c).alias(c) for c in ("applicants", "hired", "offered")])
     return (openings.join(counts, key, "left")
             .select(key, "openings",
                     *[F.coalesce(F.col(c), F.lit(0).cast("long")).alias(c)

@@ -5,6 +5,7 @@ from datetime import date, datetime
 import pytest
 
 from talentlake.operators.funnel import fact_pic_tracking, opening_funnel
+from talentlake.operators.funnel_reports import _distinct_over_links
 from tests.test_stage_log import ROWS, SCHEMA
 
 AS_OF = datetime(2024, 2, 1, 9, 30)
@@ -59,3 +60,17 @@ def test_conditional_counts_never_exceed_applicants(spark, small_dir):
     df = opening_funnel(spark.read.parquet(f"{small_dir}/applyfor.parquet"))
     bad = df.where("total_hired > total_uv OR total_offered > total_uv OR total_sla_on_time > total_uv")
     assert bad.count() == 0
+
+
+@pytest.mark.parametrize("shared_by", [0, 1, 3, 100])
+def test_recruiters_who_share_openings_count_each_candidate_once(spark, shared_by):
+    flags = [(o, c, (o + c) % 3 == 0, (o * c) % 4 == 0) for o in range(8) for c in range(30) if (o * 7 + c * 5) % 4 < 2 or o == 0]
+    links = [(f"E{e}", o) for e in range(12) for o in range(9) if o == 0 and e % 4 or (e + o) % 5 == 0]
+    got = _distinct_over_links(spark.createDataFrame(flags, "opening_id long, candidate_id long, hired boolean, offered boolean"),
+                               spark.createDataFrame(links, "employee_code string, opening_id long"), "employee_code", shared_by)
+    want = {}
+    for e in {e for e, _ in links}:
+        held = {o for x, o in links if x == e}
+        met = [f for f in flags if f[0] in held]
+        want[e] = (len(held), len({f[1] for f in met}), len({f[1] for f in met if f[2]}), len({f[1] for f in met if f[3]}))
+    assert {r[0]: tuple(r[1:]) for r in got.collect()} == want
