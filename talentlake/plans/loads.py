@@ -26,9 +26,9 @@ from ..operators.schema import require_valid_sources
 from ..operators.stage_log import fact_candidate_log
 from ..plans.models import build_models
 from ..sinks.lake import Lake
-from ..sinks.writers import (align_by_name, append_by_name, ensure_database, ensure_partitioned_table,
-                             export_encoding, overwrite_partition, replace_table, staging_encoding,
-                             write_snapshot)
+from ..sinks.writers import (align_by_name, append_by_name, ensure_database, ensure_partitioned_table, export_encoding,
+                             overwrite_partition, replace_by_partition, replace_table,
+                             staging_encoding, write_snapshot)
 from ..sources.catalog import list_tables, read_catalog_table
 from ..sources.jdbc import INFORMATION_SCHEMA_TABLES_SQL, jdbc_source_tables
 from ..sources.snapshots import MANIFEST_SCHEMA, days_of, latest_days, read_snapshot
@@ -212,12 +212,12 @@ def full_refresh(spark: SparkSession, sources: dict[str, DataFrame], lake: Lake,
     models = {name: normalize_nulls(df) for name, df in build_models(sources, ctx.as_of).items()}
 
     def refresh(name: str):
-        df, partition_by = models[name], None
+        df, path = models[name], lake.table_dir(lake.dwh_db, name)
         if name in APPEND_TARGETS:
-            df, partition_by = df.withColumn(BATCH, F.lit(batch_id or f"refresh-{ctx.day}")), [BATCH]
-        path = lake.table_dir(lake.dwh_db, name)
-        rows = replace_table(df, lake.dwh_db, name, path, partition_by)
-        written = spark.read.schema(df.schema).parquet(path).select(*models[name].columns)
+            rows = replace_by_partition(spark, df, lake.dwh_db, name, path, BATCH, batch_id or f"refresh-{ctx.day}")
+        else:
+            rows = replace_table(df, lake.dwh_db, name, path)
+        written = spark.read.schema(df.schema).parquet(path).select(*df.columns)
         export_table(spark, written, lake, name, ctx.day)
         return (name, rows)
 

@@ -125,6 +125,24 @@ def append_by_position(spark: SparkSession, df: DataFrame, database: str, table:
     return observed_rows(obs)
 
 
+def insert_partition(spark: SparkSession, df: DataFrame, database: str, table: str, column: str, value: str | None) -> int:
+    """Add ``df``, which lacks the partition ``column``, to the partition ``value``; returns rows written.
+
+    Columns go by position. As the partition is named beforehand, rows needn't
+    be sorted by it: that would hold a whole task's rows in memory.
+    """
+    counted, obs = observed(df)
+    text = "NULL" if value is None else "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    spark.sql(f"INSERT INTO `{database}`.`{table}` PARTITION ({quoted(column)} = {text}) SELECT * FROM {{rows}}", rows=counted)
+    return observed_rows(obs)
+
+
+def replace_by_partition(spark: SparkSession, df: DataFrame, database: str, table: str, path: str, column: str, value: str) -> int:
+    """``replace_table`` for rows that all belong to the partition ``value`` of ``column``, which ``df`` lacks."""
+    replace_table(spark.createDataFrame([], df.schema).withColumn(column, F.lit(value)), database, table, path, [column])
+    return insert_partition(spark, df, database, table, column, value)
+
+
 def ensure_partitioned_table(spark: SparkSession, schema: StructType, database: str, table: str,
                              path: str, partition_column: str) -> None:
     """Create ``database.table`` at ``path`` with a text partition column after

@@ -225,3 +225,18 @@ def test_append_checks_all_targets_before_it_writes(spark, small_dir):
     with pytest.raises(ValueError):
         loads.append_snapshot(spark, lake, "20240101", AS_OF)
     assert spark.table(f"{lake.dwh_db}.dim_job").isEmpty()
+
+
+def test_rows_are_added_to_a_named_partition(spark):
+    from talentlake.sinks.writers import ensure_database, insert_partition, replace_by_partition
+    lake = Lake.for_run(spark, "t-partition")
+    ensure_database(spark, lake.dwh_db)
+    rows = spark.range(5).withColumn("name", F.lit("a"))
+    path = lake.table_dir(lake.dwh_db, "t")
+    assert replace_by_partition(spark, rows, lake.dwh_db, "t", path, "batch_id", "old") == 5
+    assert replace_by_partition(spark, rows, lake.dwh_db, "t", path, "batch_id", r"it's \ 1") == 5
+    assert insert_partition(spark, rows.limit(2), lake.dwh_db, "t", "batch_id", None) == 2
+    assert insert_partition(spark, rows.limit(3), lake.dwh_db, "t", "batch_id", None) == 3
+    table = spark.table(f"{lake.dwh_db}.t")
+    assert table.columns == ["id", "name", "batch_id"]
+    assert {r.batch_id: r["count"] for r in table.groupBy("batch_id").count().collect()} == {r"it's \ 1": 5, None: 5}
