@@ -26,8 +26,8 @@ from ..operators.schema import require_valid_sources
 from ..operators.stage_log import fact_candidate_log
 from ..plans.models import build_models
 from ..sinks.lake import Lake
-from ..sinks.writers import (align_by_name, append_by_name, ensure_database, ensure_partitioned_table, export_encoding,
-                             overwrite_partition, replace_by_partition, replace_table,
+from ..sinks.writers import (align_by_name, ensure_database, ensure_partitioned_table, export_encoding,
+                             insert_partition, overwrite_partition, replace_by_partition, replace_table,
                              staging_encoding, write_snapshot)
 from ..sources.catalog import list_tables, read_catalog_table
 from ..sources.jdbc import INFORMATION_SCHEMA_TABLES_SQL, jdbc_source_tables
@@ -296,8 +296,8 @@ def append_snapshot(spark: SparkSession, lake: Lake, day: str, as_of: datetime)
     models = models_to_append(spark, staged_sources(spark, lake, day), lake, as_of, lake.dwh_db)
 
     def append(name: str):
-        return (name, append_by_name(spark, models[name], lake.dwh_db, name,
-                                     lake.table_dir(lake.dwh_db, name)))
+        target = spark.table(f"`{lake.dwh_db}`.`{name}`").drop(BATCH).schema
+        return (name, insert_partition(spark, align_by_name(models[name], target), lake.dwh_db, name, BATCH, None))
 
     return spark.createDataFrame(parallel(models, append), APPEND_REPORT)
 
