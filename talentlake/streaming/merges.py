@@ -30,7 +30,8 @@ def _nulls_lowest(*cols: str):
 def _current_stage(rows: DataFrame) -> DataFrame:
     """Greatest row per application by (time, name, note), NULL lowest, and
     the number of distinct rows merged for it."""
-    distinct_rows = rows.select(*APPLYFOR_COLUMNS).distinct()
+    # Dealt out by application, repeated rows meet as well: one shuffle serves both steps.
+    distinct_rows = rows.select(*APPLYFOR_COLUMNS).repartition(*APPLICATION_KEYS).distinct()
     order = _nulls_lowest("stage_in_time", "stage_in_name", "note")
     latest = F.struct("stage_in_name", "stage_in_time", "note")
     return (distinct_rows.groupBy(*APPLICATION_KEYS)
