@@ -26,7 +26,7 @@ from ..operators.schema import require_valid_sources
 from ..operators.stage_log import fact_candidate_log
 from ..plans.models import build_models
 from ..sinks.lake import Lake
-from ..sinks.writers import (align_by_name, ensure_database, ensure_partitioned_table, export_encoding,
+from ..sinks.writers import (PARQUET_CODEC, align_by_name, ensure_database, ensure_partitioned_table, export_encoding,
                              insert_partition, overwrite_partition, replace_by_partition, replace_table,
                              staging_encoding, write_snapshot)
 from ..sources.catalog import list_tables, read_catalog_table
@@ -186,7 +186,7 @@ def raw_snapshot(spark: SparkSession, sources: dict[str, DataFrame], lake: Lake,
     same state of a source that keeps changing (a live database)."""
     def copy(name: str):
         path = f"{lake.root}/raw/{name}/snapshot={day}"
-        sources[name].write.mode("overwrite").parquet(path)
+        sources[name].write.mode("overwrite").parquet(path, compression=PARQUET_CODEC)
         return name, path
 
     return {name: spark.read.parquet(path) for name, path in parallel(sources, copy)}

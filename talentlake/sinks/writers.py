@@ -18,6 +18,11 @@ from ..functions.times import epoch_micros, format_iso, truncate_to_second
 from ..session import AVRO
 
 
+# Every load writes whole copies of the tables; these codecs take about a third less room than the default ones.
+PARQUET_CODEC = "zstd"
+AVRO_CODEC = "zstandard"
+
+
 def ensure_database(spark: SparkSession, database: str) -> None:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
 
@@ -70,6 +75,8 @@ def export_encoding(df: DataFrame) -> DataFrame:
 def write_snapshot(df: DataFrame, path: str, fmt: str = AVRO, **options: str) -> int:
     """Replace one dated snapshot folder; returns rows written. ``options`` go to the file format."""
     counted, obs = observed(df)
+    if fmt == AVRO:
+        options = {"compression": AVRO_CODEC, **options}
     counted.write.mode("overwrite").format(fmt).options(**options).save(path)
     return observed_rows(obs)
 
@@ -84,7 +91,7 @@ def replace_table(df: DataFrame, database: str, table: str, path: str,
     """
     counted, obs = observed(df)
     writer = (counted.write.mode("overwrite").format("parquet").option("path", path)
-              .option("partitionOverwriteMode", "static"))
+              .option("partitionOverwriteMode", "static").option("compression", PARQUET_CODEC))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.saveAsTable(f"`{database}`.`{table}`")
@@ -152,7 +159,7 @@ def ensure_partitioned_table(spark: SparkSession, schema: StructType, database:
     columns = ", ".join(f"{quoted(f.name)} {f.dataType.simpleString()}" for f in schema.fields)
     location = path.replace("\\", "\\\\").replace("'", "\\'")
     spark.sql(f"CREATE TABLE `{database}`.`{table}` ({columns}, {quoted(partition_column)} string) "
-              f"USING parquet PARTITIONED BY ({quoted(partition_column)}) LOCATION '{location}'")
+              f"USING parquet OPTIONS (compression '{PARQUET_CODEC}') PARTITIONED BY ({quoted(partition_column)}) LOCATION '{location}'")
     if path_exists(spark, path):
         spark.sql(f"ALTER TABLE `{database}`.`{table}` RECOVER PARTITIONS")
 
@@ -174,7 +181,7 @@ def overwrite_partition(spark: SparkSession, df: DataFrame, database: str, table
         raise ValueError(f"not usable as a partition folder: {value!r}")
     target = spark.table(f"`{database}`.`{table}`").schema
     counted, obs = observed(align_by_name(df, StructType([f for f in target.fields if f.name != partition_column])))
-    counted.write.mode("overwrite").parquet(f"{path}/{partition_column}={value}")
+    counted.write.mode("overwrite").parquet(f"{path}/{partition_column}={value}", compression=PARQUET_CODEC)
     spark.sql(f"ALTER TABLE `{database}`.`{table}` ADD IF NOT EXISTS "
               f"PARTITION ({quoted(partition_column)} = '{value}')")
     spark.catalog.refreshTable(f"`{database}`.`{table}`")
