@@ -12,6 +12,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from talentlake.llm import (
@@ -372,3 +373,22 @@ def test_rows_that_share_an_id_keep_their_own_lines(spark):
     table = spark.createDataFrame(rows, "doc_id long, text string, removed int")
     got = fuzzy_lines.remove_repeated_lines(table, Scratch(spark, "shared-ids")).collect()
     assert sorted(map(tuple, got)) == [(1, "four five six", 6), (1, "one two three", 5), (2, "", 7)]
+
+
+def test_only_wanted_lines_are_fetched_each_once(spark):
+    ids = [k * 7_919_000_000_003 * (-1) ** k for k in range(3000)]
+    lines = spark.createDataFrame([(i, f"line {i}") for i in ids + ids], "id long, line string")
+    for wanted in (ids[::3], ids[:1], []):
+        got = fuzzy_lines.lines_of(lines, spark.createDataFrame([(i,) for i in wanted], "id long")).collect()
+        assert sorted(map(tuple, got)) == sorted((i, f"line {i}") for i in wanted)
+
+
+def test_packed_signatures_tell_how_many_values_agree(spark):
+    names = [f"m{k}" for k in range(len(fuzzy_lines.SEEDS))]
+    values = [k * 40_503 - 300_000 for k in range(len(names))]
+    rows = [(n, *(v if k < n else v + 1 for k, v in enumerate(values))) for n in range(len(names) + 1)]
+    table = spark.createDataFrame(rows, "n int, " + ", ".join(f"{m} int" for m in names))
+    table = table.select("n", F.struct(*[c.alias(f"s{k}") for k, c in enumerate(fuzzy_lines.packed(names))]).alias("own"))
+    whole = table.where(F.col("n") == len(names)).select(F.col("own").alias("whole"))
+    got = table.crossJoin(whole).select("n", fuzzy_lines.agreeing(F.col("own"), F.col("whole"))).collect()
+    assert len(got) == len(rows) and all(n == agree for n, agree in got)
